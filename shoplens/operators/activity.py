@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import MONEY, day_key, epoch_millis, money_sum, money_times, parse_time, ratio_half_up, to_money
+from shoplens.functions import MONEY, as_event_time, day_key, epoch_millis, money_sum, money_times, parse_time, ratio_half_up, to_money
 
 # 13 nines: start times subtracted from it sort newest first as text.
 REVERSE_TIME_BASE = 9999999999999
@@ -191,8 +191,11 @@ def recent_sessions_all_users(index: DataFrame, n: int = 10) -> DataFrame:
 METRIC_COLUMNS = ["row_key", "product_id", "date_key", "views", "cart_adds", "purchases", "revenue"]
 
 
-def visit_contributions(sessions: DataFrame) -> DataFrame:
-    """Per visit row with a valid start: one view per distinct viewed product, one cart add per cart key."""
+def visit_contributions(sessions: DataFrame, with_event_time: bool = False) -> DataFrame:
+    """Per visit row with a valid start: one view per distinct viewed product, one cart add per cart key.
+
+    ``with_event_time`` adds the start as ``event_time`` for watermarking.
+    """
     start_ts = parse_time("start_time", date_only_ok=False)
     events = F.concat(
         F.transform(
@@ -207,7 +210,7 @@ def visit_contributions(sessions: DataFrame) -> DataFrame:
     return (
         sessions.withColumn("_start_ts", start_ts)
         .where(F.col("_start_ts").isNotNull())
-        .select(day_key("_start_ts").alias("date_key"), F.explode(events).alias("e"))
+        .select(day_key("_start_ts").alias("date_key"), "_start_ts", F.explode(events).alias("e"))
         .select(
             F.col("e.product_id").alias("product_id"),
             "date_key",
@@ -215,22 +218,27 @@ def visit_contributions(sessions: DataFrame) -> DataFrame:
             F.col("e.cart_adds").cast("long").alias("cart_adds"),
             F.lit(0).cast("long").alias("purchases"),
             F.lit(0).cast(MONEY).alias("revenue"),
+            *([as_event_time("_start_ts").alias("event_time")] if with_event_time else []),
         )
     )
 
 
-def order_contributions(orders: DataFrame) -> DataFrame:
-    """Per order line with a product, on the order's valid day: units bought and line revenue."""
+def order_contributions(orders: DataFrame, with_event_time: bool = False) -> DataFrame:
+    """Per order line with a product, on the order's valid day: units bought and line revenue.
+
+    ``with_event_time`` adds the order time as ``event_time`` for watermarking.
+    """
     ts = parse_time("timestamp", date_only_ok=False)
     lines = (
         orders.withColumn("_ts", ts)
         .where(F.col("_ts").isNotNull())
         .select(
             day_key("_ts").alias("date_key"),
+            "_ts",
             F.inline(F.arrays_zip(F.col("items.product_id"), F.col("items.quantity"), F.col("items.subtotal"))),
         )
     )
-    lines = lines.toDF("date_key", "product_id", "quantity", "subtotal")
+    lines = lines.toDF("date_key", "_ts", "product_id", "quantity", "subtotal")
     return lines.where(F.col("product_id").isNotNull()).select(
         "product_id",
         "date_key",
@@ -238,6 +246,7 @@ def order_contributions(orders: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("cart_adds"),
         F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("purchases"),
         F.coalesce(to_money("subtotal"), F.lit(0).cast(MONEY)).alias("revenue"),
+        *([as_event_time("_ts").alias("event_time")] if with_event_time else []),
     )
 
 

@@ -76,7 +76,9 @@ j AS (
          coalesce(e.session_count, 0) AS session_count, e.avg_session_duration_sec,
          coalesce(e.converted_sessions, 0) AS converted_sessions
   FROM users u LEFT JOIN s ON u.user_id = s.user_id LEFT JOIN e ON u.user_id = e.user_id)
-SELECT *, order_count * 365.0 / 90.0 AS annualized_orders,
+SELECT user_id, registration_date, city, state, country, order_count, total_spent, avg_order_value,
+       last_purchase_date, session_count, avg_session_duration_sec, converted_sessions,
+       order_count * 365.0 / 90.0 AS annualized_orders,
        1.0 + least(session_count / 20.0, 0.5) AS engagement_factor,
        CAST(CAST(sign(nm) * ((2 * abs(nm) + 1800) // 3600) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))
          AS estimated_annual_clv

@@ -1,81 +1,114 @@
 """Stored tables that are replaced atomically, and key-ordered layouts.
 
-A stored table is a folder of numbered versions::
+A store is a folder of numbered versions; each version holds one or more
+tables::
 
-    <table>/v0000000001/part-*.parquet
-    <table>/_commits/v0000000001/part-*.json
+    <store>/v0000000001/<table>/part-*.parquet
+    <store>/_commits/v0000000001/part-*.json      {"version": 1, "batch_id": ...}
 
 A version becomes visible only once its commit record exists, and readers
 take the highest committed version, so a run that fails half way leaves the
-previous version in place, and a rerun "replaces" a table by committing a
-new version. Nothing is ever deleted: superseded versions stay until an
-operator removes them.
-
-``write_clustered`` stores rows range-partitioned and sorted by key, so
-Parquet's per-row-group min/max statistics let key-prefix and key-range
-filters skip most of the data.
+previous version in place, and a rerun replaces the tables by committing a
+new version. The commit record can name the input batch a version applied,
+which makes merges idempotent. Nothing is ever deleted: superseded versions
+stay until an operator removes them.
+
+``clustered`` stores rows range-partitioned and sorted by key, so Parquet's
+per-row-group min/max statistics let key-prefix and key-range filters skip
+most of the data.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "version long, batch_id string"
+
+Writer = Callable[[DataFrameWriter], DataFrameWriter]
 
 
 def _version_name(version: int) -> str:
     return f"v{version:010d}"
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed version numbers of a stored table, ascending; empty when it does not exist."""
+def commit_records(spark: SparkSession, store: str) -> list[tuple[int, str | None]]:
+    """``(version, batch_id)`` of every commit of a store, ascending; empty when it has none."""
     try:
-        rows = spark.read.schema("version long").json(os.path.join(table_dir, COMMITS)).distinct().collect()
+        rows = (
+            spark.read.schema(COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(os.path.join(store, COMMITS))
+            .collect()
+        )
     except AnalysisException:
         return []
-    return sorted(r["version"] for r in rows if r["version"] is not None)
+    return sorted({(r["version"], r["batch_id"]) for r in rows if r["version"] is not None})
+
 
+def latest_version(spark: SparkSession, store: str) -> int | None:
+    records = commit_records(spark, store)
+    return records[-1][0] if records else None
 
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    versions = committed_versions(spark, table_dir)
-    return versions[-1] if versions else None
 
+def applied_batches(spark: SparkSession, store: str) -> set[str]:
+    """Batch ids whose application to the store has been committed."""
+    return {batch for _, batch in commit_records(spark, store) if batch is not None}
 
-def version_path(table_dir: str, version: int) -> str:
-    return os.path.join(table_dir, _version_name(version))
 
+def table_path(store: str, version: int, table: str) -> str:
+    return os.path.join(store, _version_name(version), table)
 
-def commit(df: DataFrame, table_dir: str, writer=None, fmt: str = "parquet") -> int:
-    """Writes ``df`` as the next version of ``table_dir`` and commits it; returns the version.
 
-    ``writer`` may shape the write (for example ``lambda w: w.partitionBy("month")``).
-    The version folder must not exist yet, so two concurrent writers cannot
-    both commit the same number.
+def commit_tables(
+    store: str,
+    tables: dict[str, DataFrame | tuple[DataFrame, Writer]],
+    batch_id: str | None = None,
+    fmt: str = "parquet",
+) -> int:
+    """Writes every table as part of the store's next version, then commits them together.
+
+    A table is a DataFrame, or a DataFrame with a function shaping its writer
+    (for example ``lambda w: w.partitionBy("month")``). The version folder
+    must not exist yet, so two concurrent writers cannot commit one number.
     """
-    spark = df.sparkSession
-    version = (latest_version(spark, table_dir) or 0) + 1
-    w = df.write.mode("errorifexists").format(fmt)
-    if writer is not None:
-        w = writer(w)
-    w.save(version_path(table_dir, version))
-    record = spark.range(1).select(F.lit(version).cast("long").alias("version"))
-    record.coalesce(1).write.mode("errorifexists").json(os.path.join(table_dir, COMMITS, _version_name(version)))
+    first = next(iter(tables.values()))
+    spark = (first[0] if isinstance(first, tuple) else first).sparkSession
+    version = (latest_version(spark, store) or 0) + 1
+    for name, spec in tables.items():
+        df, shape = spec if isinstance(spec, tuple) else (spec, None)
+        w = df.write.mode("errorifexists").format(fmt)
+        if shape is not None:
+            w = shape(w)
+        w.save(table_path(store, version, name))
+    record = spark.range(1).select(
+        F.lit(version).cast("long").alias("version"), F.lit(batch_id).cast("string").alias("batch_id")
+    )
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(store, COMMITS, _version_name(version)))
     return version
 
 
-def read_committed(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """The latest committed version of a stored table."""
-    version = latest_version(spark, table_dir)
+def commit(df: DataFrame, store: str, writer: Writer | None = None, batch_id: str | None = None, fmt: str = "parquet") -> int:
+    """Commits ``df`` as the single table ``data`` of the store's next version."""
+    return commit_tables(store, {"data": (df, writer) if writer else df}, batch_id=batch_id, fmt=fmt)
+
+
+def read_committed(
+    spark: SparkSession, store: str, table: str = "data", fmt: str = "parquet", schema=None
+) -> DataFrame:
+    """A table of the store's latest committed version."""
+    version = latest_version(spark, store)
     if version is None:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
+        raise FileNotFoundError(f"no committed version under {store}")
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(version_path(table_dir, version))
+    return reader.load(table_path(store, version, table))
 
 
 def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
@@ -84,7 +117,7 @@ def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) ->
     return ranged.sortWithinPartitions(*keys)
 
 
-def write_clustered(df: DataFrame, table_dir: str, keys: list[str], partition_by: list[str] | None = None) -> int:
-    """Commits ``df`` in key order (optionally under partition folders) as a new table version."""
+def write_clustered(df: DataFrame, store: str, keys: list[str], partition_by: list[str] | None = None) -> int:
+    """Commits ``df`` in key order, optionally under partition folders, as the store's next version."""
     shaped = clustered(df, (partition_by or []) + keys)
-    return commit(shaped, table_dir, (lambda w: w.partitionBy(*partition_by)) if partition_by else None)
+    return commit(shaped, store, (lambda w: w.partitionBy(*partition_by)) if partition_by else None)
