@@ -29,6 +29,8 @@ from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "version long, batch_id string"
+# Version numbers skipped at most when earlier runs left uncommitted folders.
+MAX_ORPHANS = 1000
 
 Writer = Callable[[DataFrameWriter], DataFrameWriter]
 
@@ -74,23 +76,38 @@ def commit_tables(
     """Writes every table as part of the store's next version, then commits them together.
 
     A table is a DataFrame, or a DataFrame with a function shaping its writer
-    (for example ``lambda w: w.partitionBy("month")``). The version folder
-    must not exist yet, so two concurrent writers cannot commit one number.
+    (for example ``lambda w: w.partitionBy("month")``). A version folder is
+    never reused: a number held by an uncommitted folder (a failed or
+    concurrent run) is skipped.
     """
     first = next(iter(tables.values()))
     spark = (first[0] if isinstance(first, tuple) else first).sparkSession
     version = (latest_version(spark, store) or 0) + 1
+    for _attempt in range(MAX_ORPHANS):
+        try:
+            _write_version(store, version, tables, fmt)
+            break
+        except AnalysisException as error:
+            if "PATH_ALREADY_EXISTS" not in str(error):
+                raise
+            # A failed or concurrent run holds this number: take the next one.
+            version += 1
+    else:
+        raise RuntimeError(f"no free version number under {store}")
+    record = spark.range(1).select(
+        F.lit(version).cast("long").alias("version"), F.lit(batch_id).cast("string").alias("batch_id")
+    )
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(store, COMMITS, _version_name(version)))
+    return version
+
+
+def _write_version(store: str, version: int, tables: dict, fmt: str) -> None:
     for name, spec in tables.items():
         df, shape = spec if isinstance(spec, tuple) else (spec, None)
         w = df.write.mode("errorifexists").format(fmt)
         if shape is not None:
             w = shape(w)
         w.save(table_path(store, version, name))
-    record = spark.range(1).select(
-        F.lit(version).cast("long").alias("version"), F.lit(batch_id).cast("string").alias("batch_id")
-    )
-    record.coalesce(1).write.mode("errorifexists").json(os.path.join(store, COMMITS, _version_name(version)))
-    return version
 
 
 def commit(df: DataFrame, store: str, writer: Writer | None = None, batch_id: str | None = None, fmt: str = "parquet") -> int:

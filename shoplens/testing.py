@@ -76,3 +76,14 @@ def multiset_diff(left, right, limit: int = 5):
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return only_a, only_b
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints, as a string."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
