@@ -32,15 +32,25 @@ def cart_value(cart: Column) -> Column:
     return total.cast(MONEY)
 
 
-def conversion_by_device(sessions: DataFrame) -> DataFrame:
-    """Per ``device_type``: ``total_sessions``, ``converted_sessions``, ``conversion_rate_pct`` (2 dp)."""
-    grouped = sessions.groupBy(F.col("device_profile.type").alias("device_type")).agg(
+def conversion_by(sessions: DataFrame, key: Column, name: str) -> DataFrame:
+    """Per value of ``key``: ``total_sessions``, ``converted_sessions``, ``conversion_rate_pct`` (2 dp)."""
+    grouped = sessions.groupBy(key.alias(name)).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if(F.col("conversion_status") == "converted").alias("converted_sessions"),
     )
     return grouped.withColumn(
         "conversion_rate_pct", ratio_half_up("converted_sessions", "total_sessions", 2, scale=100)
-    ).orderBy(F.col("conversion_rate_pct").desc_nulls_last(), F.col("device_type").asc_nulls_first())
+    ).orderBy(F.col("conversion_rate_pct").desc_nulls_last(), F.col(name).asc_nulls_first())
+
+
+def conversion_by_device(sessions: DataFrame) -> DataFrame:
+    """Per ``device_type``: ``total_sessions``, ``converted_sessions``, ``conversion_rate_pct`` (2 dp)."""
+    return conversion_by(sessions, F.col("device_profile.type"), "device_type")
+
+
+def conversion_by_referrer(sessions: DataFrame) -> DataFrame:
+    """Per ``referrer`` (traffic source): ``total_sessions``, ``converted_sessions``, ``conversion_rate_pct``."""
+    return conversion_by(sessions, F.col("referrer"), "referrer")
 
 
 def conversion_rate_by_device(sessions: DataFrame) -> DataFrame:

@@ -329,3 +329,23 @@ def user_profile_360(
             "last_device_type",
         )
     )
+
+
+def repeat_purchase_rate(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Per registration month: ``buyers``, ``repeat_buyers`` (two or more orders) and ``repeat_rate_pct`` (2 dp).
+
+    Orders are counted per known user first, so the join moves one row per buyer.
+    """
+    per_user = (
+        orders.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count("transaction_id").alias("orders"))
+        .where(F.col("orders") > 0)
+    )
+    registered = users.select("user_id", month_of(parse_time("registration_date")).alias("reg_month"))
+    cohorts = per_user.join(registered, "user_id").groupBy("reg_month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("orders") >= 2).alias("repeat_buyers")
+    )
+    return cohorts.withColumn("repeat_rate_pct", ratio_half_up("repeat_buyers", "buyers", 2, scale=100)).orderBy(
+        F.col("reg_month").asc_nulls_first()
+    )

@@ -25,6 +25,21 @@ ORDER BY conversion_rate_pct DESC, device_type
 """
 
 
+def conversion_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, converted visits and conversion rate per traffic source."""
+    return activity.conversion_by_referrer(ShopTables(spark, data_dir).sessions)
+
+
+CONVERSION_BY_REFERRER_SQL = f"""
+SELECT referrer, total_sessions, converted_sessions,
+       {ratio('converted_sessions', 'total_sessions', 2, 100)} AS conversion_rate_pct
+FROM (SELECT referrer, count(*) AS total_sessions,
+             count(*) FILTER (WHERE conversion_status = 'converted') AS converted_sessions
+      FROM sessions GROUP BY 1)
+ORDER BY conversion_rate_pct DESC, referrer
+"""
+
+
 def most_viewed_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` products seen in the most visits, with their names."""
     t = ShopTables(spark, data_dir)

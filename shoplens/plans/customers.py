@@ -217,3 +217,19 @@ SELECT u.user_id, u.geo_data.city AS city, u.geo_data.state AS state, u.geo_data
 FROM users u LEFT JOIN ps ON u.user_id = ps.user_id LEFT JOIN e ON u.user_id = e.user_id
 LEFT JOIN l ON u.user_id = l.user_id
 """
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each registration cohort's buyers who ordered more than once."""
+    t = ShopTables(spark, data_dir)
+    return customers.repeat_purchase_rate(t.shop_orders, t.users)
+
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH b AS (SELECT user_id, count(transaction_id) AS orders FROM shop_orders WHERE user_id IS NOT NULL
+           GROUP BY user_id HAVING count(transaction_id) > 0),
+c AS (SELECT {month('u.registration_date')} AS reg_month, count(*) AS buyers,
+             count(*) FILTER (WHERE b.orders >= 2) AS repeat_buyers
+      FROM b JOIN users u ON b.user_id = u.user_id GROUP BY 1)
+SELECT reg_month, buyers, repeat_buyers, {ratio('repeat_buyers', 'buyers', 2, 100)} AS repeat_rate_pct FROM c ORDER BY 1
+"""
