@@ -15,6 +15,7 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -392,12 +393,17 @@ def ingest_json(spark: SparkSession, raw_dir: str, out_dir: str, datasets=EXPORT
     ``<dataset>_quarantine``; returns where they went and a per-dataset count
     of records read and quarantined.
     """
-    tables = {}
+    tables, parsed_sets = {}, []
     for name in datasets:
-        rows, quarantined = json_io.read_json_dataset(spark, os.path.join(raw_dir, name), name)
-        tables[name] = rows
-        tables[f"{name}_quarantine"] = quarantined
-    version = store.commit_tables(out_dir, tables)
+        # Kept rows and quarantined records come from one parse of the files.
+        parsed = json_io.parse_flagged(json_io.json_records(spark, os.path.join(raw_dir, name)), TABLES[name])
+        parsed_sets.append(parsed.persist(StorageLevel.MEMORY_AND_DISK))
+        tables[name], tables[f"{name}_quarantine"] = json_io.split_flagged(parsed, TABLES[name])
+    try:
+        version = store.commit_tables(out_dir, tables)
+    finally:
+        for parsed in parsed_sets:
+            parsed.unpersist()
     out = JobOutput(out_dir, version, list(tables))
     parts = []
     for name in datasets:
