@@ -30,7 +30,7 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(_col(c)).cast(MONEY)
 
 
-def _floor_div(a: Column, b: Column) -> Column:
+def floor_div(a: Column, b: Column) -> Column:
     """``floor(a / b)`` of longs with ``a >= 0`` and ``b > 0``, exact at any size."""
     exact_multiple = (a - F.pmod(a, b)).cast("decimal(38,0)")
     return (exact_multiple / b.cast("decimal(38,0)")).cast("long")
@@ -38,7 +38,7 @@ def _floor_div(a: Column, b: Column) -> Column:
 
 def _half_up(num: Column, den: Column) -> Column:
     """``num / den`` of longs rounded half away from zero, as a long; ``den > 0``."""
-    magnitude = _floor_div(F.abs(num) * 2 + den, den * 2)
+    magnitude = floor_div(F.abs(num) * 2 + den, den * 2)
     return F.when(num < 0, -magnitude).otherwise(magnitude)
 
 

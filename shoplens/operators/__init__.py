@@ -1,0 +1 @@
+"""The shop's operators: functions from DataFrames to DataFrames that trigger no action."""

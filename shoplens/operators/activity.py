@@ -155,9 +155,6 @@ def latest_per_row_key(user_session_rows: DataFrame) -> DataFrame:
     return latest_per_key(user_session_rows, ["row_key"], last_write_order()).select(*USER_SESSION_COLUMNS)
 
 
-RECENT_COLUMNS = ["rank", "row_key", "session_id", "start_time", "device_type", "conversion_status"]
-
-
 def _blank_if_null(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import MONEY, money_mean, money_sum, month_of, parse_time, ratio_half_up, to_money
-from shoplens.functions.money import _floor_div
+from shoplens.functions.money import floor_div
 
 
 def user_purchase_stats(orders: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def customer_lifetime_value(
     )
     numerator = numerator.cast("decimal(38,0)")
     denominator = F.lit(window_days * 1000000).cast("decimal(38,0)")
-    magnitude = _floor_div(F.abs(numerator) * 2 + denominator, denominator * 2)
+    magnitude = floor_div(F.abs(numerator) * 2 + denominator, denominator * 2)
     cents = F.when(numerator < 0, -magnitude).otherwise(magnitude)
     return filled.select(
         "user_id",
