@@ -171,6 +171,19 @@ def revenue_reconciliation(orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_first())
 
 
+def _ordered_pairs(values: Column, first: str, second: str) -> Column:
+    """Every pair of elements of an array whose values satisfy ``a < b``, as structs."""
+    present = F.filter(values, lambda v: v.isNotNull())
+    return F.flatten(
+        F.transform(
+            present,
+            lambda a: F.transform(
+                F.filter(present, lambda b: a < b), lambda b: F.struct(a.alias(first), b.alias(second))
+            ),
+        )
+    )
+
+
 def product_affinity(clean_orders: DataFrame) -> DataFrame:
     """Pairs of lines in one order with ``product_a < product_b``, counted over all orders.
 
@@ -178,19 +191,35 @@ def product_affinity(clean_orders: DataFrame) -> DataFrame:
     self-join and no shuffle before the final count, which aggregates
     partially in the scan's tasks.
     """
-    products = F.filter(F.col("items.product_id"), lambda p: p.isNotNull())
-    pairs = F.flatten(
-        F.transform(
-            products,
-            lambda a: F.transform(
-                F.filter(products, lambda b: a < b),
-                lambda b: F.struct(a.alias("product_a"), b.alias("product_b")),
-            ),
-        )
-    )
+    pairs = _ordered_pairs(F.col("items.product_id"), "product_a", "product_b")
     return (
         clean_orders.select(F.explode(pairs).alias("pair"))
         .groupBy(F.col("pair.product_a").alias("product_a"), F.col("pair.product_b").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("co_purchase_count"))
         .orderBy(F.col("co_purchase_count").desc(), "product_a", "product_b")
     )
+
+
+def category_affinity(clean_orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Pairs of category names bought in the same order, ``category_a < category_b``, counted over all orders.
+
+    Each line takes its product's category name (lines of unknown products or
+    categories, and unnamed categories, are left out); lines are regrouped per
+    order row, which is bounded by the basket, and paired there as in
+    ``product_affinity``. Two lines of one category never pair.
+    """
+    # The row id is assigned before unnesting, so all lines of one order row share it.
+    numbered = clean_orders.select(F.monotonically_increasing_id().alias("_order_row"), "items")
+    lines = numbered.select("_order_row", F.explode("items.product_id").alias("product_id"))
+    named = (
+        lines.join(products.select("product_id", "category_id"), "product_id")
+        .join(F.broadcast(categories.select("category_id", F.col("name").alias("category_name"))), "category_id")
+        .where(F.col("category_name").isNotNull())
+    )
+    baskets = named.groupBy("_order_row").agg(F.collect_list("category_name").alias("names"))
+    return (
+        baskets.select(F.explode(_ordered_pairs(F.col("names"), "category_a", "category_b")).alias("pair"))
+        .groupBy(F.col("pair.category_a").alias("category_a"), F.col("pair.category_b").alias("category_b"))
+        .agg(F.count(F.lit(1)).alias("co_purchase_count"))
+        .orderBy(F.col("co_purchase_count").desc(), "category_a", "category_b")
+    )

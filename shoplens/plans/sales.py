@@ -146,6 +146,24 @@ GROUP BY 1, 2 ORDER BY co_purchase_count DESC, product_a, product_b
 """
 
 
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-purchase counts of category-name pairs over cleaned orders."""
+    t = ShopTables(spark, data_dir)
+    return sales.category_affinity(cleaning.clean_transactions(t.shop_orders), t.products, t.categories)
+
+
+CATEGORY_AFFINITY_SQL = f"""
+WITH o AS (SELECT row_number() OVER () AS rid, items FROM ({CLEAN_ORDERS_SQL})),
+l AS (SELECT o.rid, c.name AS n
+      FROM (SELECT rid, unnest(items).product_id AS product_id FROM o) o
+      JOIN products p ON o.product_id = p.product_id JOIN categories c ON p.category_id = c.category_id
+      WHERE c.name IS NOT NULL)
+SELECT a.n AS category_a, b.n AS category_b, count(*) AS co_purchase_count
+FROM l a JOIN l b ON a.rid = b.rid AND a.n < b.n
+GROUP BY 1, 2 ORDER BY co_purchase_count DESC, category_a, category_b
+"""
+
+
 def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputed order subtotals and totals, and whether stored amounts agree."""
     return orders.price_orders(ShopTables(spark, data_dir).shop_orders)

@@ -118,3 +118,9 @@ def test_recent_sessions_newest_first(shop):
     recent = activity.recent_sessions(index, "user_000000001", 10)
     assert rows(recent, "rank", "session_id") == [(1, "s2"), (2, "s1")]
     assert "user_000000001_8227640799999" in [r["row_key"] for r in recent.collect()]
+
+
+def test_category_affinity_merges_namesakes(shop):
+    pairs = sales.category_affinity(cleaning.clean_transactions(shop["shop_orders"]), shop["products"], shop["categories"])
+    # Order 1: Audio, Books; order 2: Audio, Books, Audio -> Audio before Books three times.
+    assert rows(pairs, "category_a", "category_b", "co_purchase_count") == [("Audio", "Books", 3)]
