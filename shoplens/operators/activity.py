@@ -343,3 +343,40 @@ def approx_product_viewers(sessions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     viewed = sessions.select("user_id", F.explode(distinct_viewed(F.col("viewed_products"))).alias("product_id"))
     return viewed.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).alias("viewers_estimate"))
+
+
+# The shop's purchase funnel, in order.
+FUNNEL_STEPS = ("category_listing", "product_detail", "cart", "checkout", "confirmation")
+
+
+def funnel_depth(page_types: Column, steps: tuple = FUNNEL_STEPS) -> Column:
+    """How many funnel steps a visit's page sequence reaches in order (0 to len(steps)).
+
+    A fold over the visit's views: the next step counts once a view of it
+    follows the previous step.
+    """
+    wanted = F.array(*[F.lit(step) for step in steps])
+    return F.aggregate(
+        F.coalesce(page_types, F.array().cast("array<string>")),
+        F.lit(0),
+        lambda depth, page: F.when(
+            (depth < len(steps)) & (page == F.element_at(wanted, depth + 1)), depth + 1
+        ).otherwise(depth),
+    )
+
+
+def visit_funnel_steps(sessions: DataFrame, steps: tuple = FUNNEL_STEPS) -> DataFrame:
+    """Per device type: visits, and visits reaching each funnel step in order, with its share of visits."""
+    depth = sessions.select(
+        F.col("device_profile.type").alias("device_type"), funnel_depth(F.col("page_views.page_type"), steps).alias("_depth")
+    )
+    counts = depth.groupBy("device_type").agg(
+        F.count(F.lit(1)).alias("visits"),
+        *[F.count_if(F.col("_depth") >= i).alias(f"reached_{step}") for i, step in enumerate(steps, start=1)],
+    )
+    shares = [
+        ratio_half_up(f"reached_{step}", "visits", 2, scale=100).alias(f"{step}_pct") for step in steps
+    ]
+    return counts.select("device_type", "visits", *[f"reached_{step}" for step in steps], *shares).orderBy(
+        F.col("device_type").asc_nulls_first()
+    )

@@ -233,3 +233,34 @@ FIND_SESSIONS_SQL = """
 SELECT session_id, user_id, start_time, duration_seconds, conversion_status FROM sessions
 WHERE list_contains(viewed_products, 'prod_00013')
 """
+
+
+def visit_funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device type: visits reaching a listing, a product page, the cart, checkout and confirmation, in order."""
+    return activity.visit_funnel_steps(ShopTables(spark, data_dir).sessions)
+
+
+def _funnel_sql() -> str:
+    steps = activity.FUNNEL_STEPS
+    # p1 is the first position of step 1; each later p_k the first position of step k after p_(k-1).
+    views = "(SELECT sid, generate_subscripts(page_views, 1) AS pos, unnest(page_views).page_type AS page FROM s)"
+    ctes = [f"s AS (SELECT row_number() OVER () AS sid, device_profile.type AS device_type, page_views FROM sessions)",
+            f"v AS {views}"]
+    previous = None
+    for k, step in enumerate(steps, start=1):
+        after = f"AND v.pos > p{k - 1}.pos" if previous else ""
+        join = f"JOIN p{k - 1} ON v.sid = p{k - 1}.sid" if previous else ""
+        ctes.append(f"p{k} AS (SELECT v.sid, min(v.pos) AS pos FROM v {join} WHERE v.page = '{step}' {after} GROUP BY v.sid)")
+        previous = step
+    joins = " ".join(f"LEFT JOIN p{k} ON s.sid = p{k}.sid" for k in range(1, len(steps) + 1))
+    reached = ", ".join(f"count(p{k}.sid) AS reached_{step}" for k, step in enumerate(steps, start=1))
+    shares = ", ".join(f"{ratio(f'reached_{step}', 'visits', 2, 100)} AS {step}_pct" for step in steps)
+    names = ", ".join(f"reached_{step}" for step in steps)
+    return (
+        "WITH " + ", ".join(ctes) + ", "
+        f"c AS (SELECT s.device_type, count(*) AS visits, {reached} FROM s {joins} GROUP BY 1) "
+        f"SELECT device_type, visits, {names}, {shares} FROM c ORDER BY device_type"
+    )
+
+
+VISIT_FUNNEL_STEPS_SQL = _funnel_sql()

@@ -180,3 +180,17 @@ def test_stock_replay_matches_sequential_replay_for_a_hot_product(spark, tmp_pat
             want = [(False, None)] * len(qs)
         assert [by_txn[key[2]] for key, _ in ordered] == want, product
     assert all(after is None or after >= 0 for _, after in by_txn.values())
+
+
+def test_funnel_counts_steps_only_in_order(spark):
+    def pages(*types):
+        return [{"timestamp": "2026-07-01T10:00:00", "page_type": t} for t in types]
+
+    # Made-up visits: the first reaches listing, product and cart (its checkout came before the cart).
+    first = dict(visit("a", "u", "2026-07-01T10:00:00", 60, "mobile", [], [], "browsed"),
+                 page_views=pages("product_detail", "category_listing", "product_detail", "checkout", "cart"))
+    second = dict(visit("b", "u", "2026-07-01T10:00:00", 60, "mobile", [], [], "browsed"), page_views=pages("home"))
+    funnel = activity.visit_funnel_steps(table(spark, "sessions", [first, second])).first()
+    assert funnel["visits"] == 2
+    assert [funnel[f"reached_{s}"] for s in activity.FUNNEL_STEPS] == [1, 1, 1, 0, 0]
+    assert funnel["cart_pct"] == 50.0
