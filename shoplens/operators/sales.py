@@ -3,8 +3,9 @@
 Line-level work is aggregated down to one row per product (or product and
 month) before any join with the catalogue, so the shuffle carries partial
 sums rather than order lines, and a hot product costs one row per task.
-Only the categories list, which is a fixed set of 25, is broadcast by hint;
-the product catalogue is left to Spark's size-checked join choice.
+Only sides of a known size are broadcast by hint (the fixed list of 25
+categories, and a top-n cut of n rows); the product catalogue is left to
+Spark's size-checked join choice.
 """
 
 from __future__ import annotations
