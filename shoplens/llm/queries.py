@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, line_dedup, near_dedup, packing, quality_rules, token_files
+from shoplens.llm import decontamination, licenses, line_dedup, near_dedup, packing, quality_rules, token_files
 from shoplens.session import work_dir
 
 
@@ -67,3 +67,9 @@ def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates and whether it stays."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence families and where their notices stand."""
+    found = licenses.find_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("licences.family")).alias("families"), "licences")
