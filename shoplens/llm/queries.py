@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, licenses, line_dedup, near_dedup, packing, quality_rules, token_files
+from shoplens.llm import decontamination, language_model, licenses, line_dedup, near_dedup, packing, quality_rules, token_files
 from shoplens.session import work_dir
 
 
@@ -73,3 +73,12 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence families and where their notices stand."""
     found = licenses.find_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.array_sort(F.array_distinct("licences.family")).alias("families"), "licences")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document by a model of nine tenths of the corpus; the other tenth is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = language_model.is_held_out(F.col("doc_id"))
+    return language_model.score(docs, docs.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
