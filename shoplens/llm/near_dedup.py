@@ -4,17 +4,16 @@ A document is the set of its distinct five-word shingles. Two permutations give
 the whole signature: the first places each shingle on a ring, the second is a
 table read from that place on, once for each circular shift. Documents that
 agree in a band of the signature are compared on their full sets. Equal sets are
-merged before that, and within a band members are compared with few leaders
-first, so that a large group of copies costs a row per member, not per pair.
+merged before that, and the members of a band are compared with its first member
+before others, so that a group of copies costs a row per member, not per pair.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shoplens.llm import textbytes as tb
 from shoplens.llm.graph import connected_components, settled
@@ -25,8 +24,13 @@ MIN_PERCENT = 75
 #: A pair at the threshold shares at least one of 40 bands of 5 rows with probability 0.99998.
 BANDS, ROWS = 40, 5
 RING = 1 << 20
-#: Members of a band that all others are compared with, pass by pass; None compares all that are still apart.
-LEADERS = (1, 16, None)
+#: One bit of each signature value, in so many words: pairs that differ in more than MAX_DIFFERENT of the bits are not
+#: compared on their sets. At the threshold an eighth of the bits differs, and this limit is five deviations away.
+BIT_WORDS = 4
+MAX_DIFFERENT = 48
+#: Of sets up to this size, 32 bits of each shingle go with the signature. They are compared while joining, because a
+#: large group of edited copies has very many pairs just below the threshold.
+SMALL_SET = 256
 CHUNK = 4096
 
 
@@ -67,6 +71,30 @@ def circulant_signatures(found: np.ndarray, row: np.ndarray, n_rows: int, size:
     return out
 
 
+BITS = [f"bits_{k}" for k in range(BIT_WORDS)]
+
+
+def _low_bits(signature: np.ndarray) -> np.ndarray:
+    """The lowest bit of every signature value, packed into ``BIT_WORDS`` integers per row."""
+    bits = np.packbits((signature.reshape(len(signature), BANDS * ROWS) & np.uint64(1)).astype(np.uint8), axis=1)
+    return np.pad(bits, ((0, 0), (0, 8 * BIT_WORDS - bits.shape[1]))).view(np.int64)
+
+
+def _small_sets(found: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """32 bits of each of a row's shingles if there are at most ``SMALL_SET``, else null."""
+    sizes = np.diff(edges)
+    large = sizes > SMALL_SET
+    offsets = np.concatenate([[0], np.cumsum(np.where(large, 0, sizes))]).astype(np.int32)
+    values = found[np.repeat(~large, sizes)].astype(np.uint32).view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array(large))
+
+
+def _similar(a: str, b: str) -> Column:
+    """Whether two shingle sets reach the threshold; null if either is null."""
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= MIN_PERCENT * (F.size(a) + F.size(b) - common)
+
+
 def _sketch(batches):
     for batch in tb.slices(batches, "text"):
         found, row, n = shingle_sets(batch.column("text"))
@@ -78,6 +106,8 @@ def _sketch(batches):
         edges = np.searchsorted(row, np.arange(n + 1))
         yield {
             "id": batch.column("id"), "n_shingles": np.diff(edges), "set_hash": (sums[edges[1:]] - sums[edges[:-1]]).view(np.int64),
+            "small_set": _small_sets(found, edges),
+            **dict(zip(BITS, _low_bits(signature).T)),
             "bands": pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.reshape(-1).view(np.int64)),
         }
 
@@ -89,22 +119,25 @@ def _sets(batches):
         yield {"id": batch.column("id"), "shingles": pa.ListArray.from_arrays(edges, found.view(np.int64))}
 
 
-def _candidates(members: DataFrame, leaders: int | None) -> DataFrame:
-    """Pairs (``a``, ``b``) to compare: members of a band (``band``, ``id``, ``n``, ``component``) and its leaders."""
+def _candidates(members: DataFrame, small_sets: DataFrame | None = None) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of a band that may be similar and are still in different components.
+
+    Without ``small_sets`` each member is paired with the band's first only, else with every other. Sizes and signature bits are tested while joining,
+    so that documents that merely share a passage make no rows.
+    """
     spread = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"))
-    open_ = members.join(spread.filter("low < high"), "band")
-    if leaders == 1:
-        heads = open_.filter(F.col("id") == F.col("first"))
-    elif leaders:
-        order = Window.partitionBy("band").orderBy(F.xxhash64("id", "band"))
-        heads = open_.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= leaders)
+    open_ = members.join(spread.filter("low < high"), "band").drop("low", "high")
+    if small_sets is None:
+        heads, exact = open_.filter(F.col("id") == F.col("first")), F.lit(True)
     else:
-        heads = open_
-    heads = heads.select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    ahead = F.col("a") < F.col("id") if leaders is None else F.col("a") != F.col("id")
-    alike = (100 * F.least("n", "n_a") >= MIN_PERCENT * F.greatest("n", "n_a")) & (F.col("component") != F.col("of_a"))
-    pairs = open_.join(heads, "band").filter(ahead & alike)
-    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+        heads = open_ = open_.join(small_sets, "id")
+        exact = F.col("a.small_set").isNull() | F.col("b.small_set").isNull() | _similar("a.small_set", "b.small_set")
+    a, b = heads.alias("a"), open_.alias("b")
+    different = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in BITS), F.lit(0))
+    alike = 100 * F.least("a.n_shingles", "b.n_shingles") >= MIN_PERCENT * F.greatest("a.n_shingles", "b.n_shingles")
+    apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & apart & alike & (different <= MAX_DIFFERENT) & exact)
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
@@ -113,8 +146,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
     sets = map_batches(texts.join(wanted, "id", "left_semi"), _sets, f"id {kind}, shingles array<long>")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(100 * common >= MIN_PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return both.filter(_similar("of_a", "of_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,7 +159,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    sketches = settled(map_batches(texts, _sketch, f"id {kind}, n_shingles long, set_hash long, bands array<long>"))
+    sketches = settled(map_batches(texts, _sketch, f"id {kind}, n_shingles long, set_hash long, small_set array<int>, {', '.join(f'{c} long' for c in BITS)}, bands array<long>"))
     texts = texts.filter("id is not null")
     filled = sketches.filter("id is not null and n_shingles > 0")
 
@@ -135,23 +167,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     copies = filled.join(equal.filter("a < last"), ["set_hash", "n_shingles"]).filter("id > a")
     links = settled(copies.select("a", F.col("id").alias("b")))
     single = filled.join(links, filled["id"] == links["b"], "left_anti")
-    bands = single.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    bands = single.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    members = settled(bands.join(shared.select("band"), "band", "left_semi"))
-
-    labels = None
-    for leaders in LEADERS:
-        if labels is None:
-            labelled = members.withColumn("component", F.col("id"))
-        else:
-            labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = settled(_candidates(labelled, leaders))
-        if pairs.isEmpty():
-            break
-        links = settled(links.unionByName(_verified(pairs, texts, kind)))
-        labels = connected_components(links)
-    if labels is None:
-        labels = connected_components(links)
+    members = settled(bands.join(shared.select("band"), "band", "left_semi").join(single.select("id", "n_shingles", *BITS), "id"))
+
+    near = settled(_verified(settled(_candidates(members.withColumn("component", F.col("id")))), texts, kind))
+    labels = connected_components(near)
+    labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rest = _verified(settled(_candidates(labelled, single.select("id", "small_set"))), texts, kind)
+    labels = connected_components(links.unionByName(near).unionByName(rest))
     component = F.coalesce("component", F.col("id"))
     return sketches.join(labels, "id", "left").select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
