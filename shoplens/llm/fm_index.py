@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by doubling the compared length until all ranks differ."""
+def suffix_order(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in sorted order, by doubling the compared length until all ranks differ.
+
+    With ``depth``, it stops once that many symbols are compared.
+    """
     n = len(symbols)
     rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64) + 1
     step = 1
@@ -17,9 +20,9 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         order = np.argsort(pair, kind="stable")
         ordered = pair[order]
         rank[order] = np.concatenate([[1], 1 + np.cumsum(ordered[1:] != ordered[:-1])])
-        if rank[order[-1]] == n:
-            return order
         step *= 2
+        if rank[order[-1]] == n or (depth and step >= depth):
+            return order
 
 
 class WaveletRanks:

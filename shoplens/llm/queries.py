@@ -8,7 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language_model, licenses, line_dedup, near_dedup, packing, quality_rules, token_files
+from shoplens.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_rules,
+    suffix_dedup,
+    token_files,
+)
 from shoplens.session import work_dir
 
 
@@ -82,3 +92,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
     )
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to strings of 50 bytes that earlier documents have, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -41,7 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
 
 def text_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All rows' UTF-8 bytes in one array, and the rows' bounds in it (one more than rows); null rows are empty."""
-    values = values.cast(pa.large_string()).cast(pa.large_binary()).fill_null(b"")
+    values = values.cast(pa.large_binary()).fill_null(b"")
     if not len(values):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = values.buffers()
