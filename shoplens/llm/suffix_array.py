@@ -80,8 +80,8 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         same = _equal(text, by_name[:-1], by_name[1:], length[number[by_name[:-1]]], length[number[by_name[1:]]])
         names = np.zeros(len(seeds), np.int64)
         names[number[by_name]] = np.concatenate([[0], np.cumsum(~same)])
-        # Each name stands for one character at least beyond the one it shares with the next.
-        seeds = seeds[suffix_order(names, depth)]
+        # Two of these suffixes never start side by side, so each name stands for two characters at least.
+        seeds = seeds[suffix_order(names, depth and depth // 2 + 1)]
     return _induce(text, smaller, seeds)
 
 

@@ -22,6 +22,8 @@ from shoplens.llm.workers import map_batches
 
 LENGTH = 50
 ANCHOR = 16
+#: Bits kept of an anchor's hash. Anchors that clash only bring more blocks together, and fewer bits take less shuffling.
+ANCHOR_BITS = 48
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 4 << 20
 
@@ -50,7 +52,7 @@ def anchored_blocks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH)
         return none, none, none, none
     first = np.concatenate([[True], (np.diff(at[inside]) != 0) | (np.diff(row[inside]) != 0)])
     begins, stops = inside[first], inside[np.append(first[1:], True)]
-    return row[begins], hashes[at[begins]].view(np.int64), begins, stops
+    return row[begins], (hashes[at[begins]] >> np.uint64(64 - ANCHOR_BITS)).view(np.int64), begins, stops
 
 
 def _anchors(batches):
@@ -99,7 +101,7 @@ def first_owners(data: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> np.
     text = np.ones(len(data) + len(bounds), np.uint8)
     text[place] = data + np.uint8(2)
     text[-1] = 0
-    order = suffix_array(text, depth=LENGTH + 14)
+    order = suffix_array(text, depth=LENGTH + 12)
     shared = common_prefixes(np.append(text, np.zeros(LENGTH, np.uint8)), order, LENGTH)
     position = np.full(len(text), -1)
     position[place] = np.where(np.arange(len(data)) + LENGTH <= bounds[block + 1], np.arange(len(data)), -1)
