@@ -335,14 +335,14 @@ def page_type_dwell_summary(sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_product_viewers(sessions: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per viewed product: ``viewers_estimate``, a HyperLogLog++ count of distinct visitors.
+def approx_product_viewers(sessions: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """Per viewed product: ``viewers_estimate``, a HyperLogLog estimate of its distinct visitors.
 
-    Sketches merge map-side, so the shuffle carries one fixed-size sketch per
+    Small counts are practically exact, because a sketch starts as a list of what it has seen. Sketches merge map-side, so the shuffle carries one fixed-size sketch per
     product and task whatever the number of visits.
     """
     viewed = sessions.select("user_id", F.explode(distinct_viewed(F.col("viewed_products"))).alias("product_id"))
-    return viewed.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).alias("viewers_estimate"))
+    return viewed.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits))).alias("viewers_estimate"))
 
 
 # The shop's purchase funnel, in order.

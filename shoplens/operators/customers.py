@@ -334,12 +334,12 @@ def user_profile_360(
 def repeat_purchase_rate(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Per registration month: ``buyers``, ``repeat_buyers`` (two or more orders) and ``repeat_rate_pct`` (2 dp).
 
-    Orders are counted per known user first, so the join moves one row per buyer.
+    An order exported twice counts once. Orders are counted per known user first, so the join moves one row per buyer.
     """
     per_user = (
         orders.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count("transaction_id").alias("orders"))
+        .agg(F.countDistinct("transaction_id").alias("orders"))
         .where(F.col("orders") > 0)
     )
     registered = users.select("user_id", month_of(parse_time("registration_date")).alias("reg_month"))

@@ -226,7 +226,7 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEAT_PURCHASE_RATE_SQL = f"""
-WITH b AS (SELECT user_id, count(transaction_id) AS orders FROM shop_orders WHERE user_id IS NOT NULL
+WITH b AS (SELECT user_id, count(DISTINCT transaction_id) AS orders FROM shop_orders WHERE user_id IS NOT NULL
            GROUP BY user_id HAVING count(transaction_id) > 0),
 c AS (SELECT {month('u.registration_date')} AS reg_month, count(*) AS buyers,
              count(*) FILTER (WHERE b.orders >= 2) AS repeat_buyers
