@@ -72,7 +72,8 @@ SAMPLE_DOCUMENTS = 200
 SAMPLE_SENTENCES = 4_000
 VARIANTS = 40
 STEPS, RATE, DECAY = 80, 3.0, 1e-5
-MIN_PROBABILITY = 0.5
+#: The limit of the unknown class lies between these, so that one odd sentence of a small corpus cannot silence the model.
+MIN_PROBABILITY, MAX_LIMIT = 0.5, 0.9
 #: Share of a notice's distinct words that a sentence must hold to confirm its family.
 MIN_SHARED_WORDS = 0.75
 
@@ -178,7 +179,7 @@ def train(other_text: list[str], seed: int = 0) -> LicenceModel:
     if held_out:
         hashes, sentence = np.concatenate(held_out), np.repeat(np.arange(len(held_out)), [len(s) for s in held_out])
         best = model.probabilities(hashes, sentence, len(held_out))[:, 1:].max(axis=1)
-        model.least = max(MIN_PROBABILITY, float(np.quantile(best, 0.999)))
+        model.least = float(np.clip(np.quantile(best, 0.999), MIN_PROBABILITY, MAX_LIMIT))
     return model
 
 
