@@ -33,6 +33,20 @@ def parse_time(c: Column | str, date_only_ok: bool = True) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
+def in_days(c: Column | str, first: str | None = None, last: str | None = None) -> Column:
+    """True for every time text of the days ``first`` to ``last`` (``yyyy-MM-dd``, both included).
+
+    It compares plain text, so that Parquet can skip row groups by it. Text that is no time can pass as well.
+    """
+    c, inside = _col(c), F.lit(True)
+    if first is not None:
+        inside = inside & (c >= first)
+    if last is not None:
+        # "~" sorts after everything that can follow the day.
+        inside = inside & (c <= last + "~")
+    return inside
+
+
 def month_of(ts: Column | str) -> Column:
     """``yyyy-MM`` of a parsed time; null stays null."""
     return F.date_format(_col(ts), "yyyy-MM")

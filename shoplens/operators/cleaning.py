@@ -21,13 +21,11 @@ def _size_or_null(c: Column) -> Column:
 
 
 def order_keep_rule() -> Column:
-    """True for an order row that cleaning keeps: a non-negative total and at least one line."""
-    return (
-        F.col("total").isNotNull()
-        & (F.col("total") >= 0)
-        & F.col("items").isNotNull()
-        & (_size_or_null(F.col("items")) >= 1)
-    )
+    """True for an order row that cleaning keeps: a non-negative total and at least one line.
+
+    Lines are counted by one of their fields, so that the rule alone never makes a scan read the others.
+    """
+    return F.coalesce((F.col("total") >= 0) & (_size_or_null(F.col("items.product_id")) >= 1), F.lit(False))
 
 
 def session_keep_rule() -> Column:
@@ -35,9 +33,12 @@ def session_keep_rule() -> Column:
     return F.coalesce(F.col("duration_seconds") > 0, F.lit(False))
 
 
-def clean_transactions(orders: DataFrame) -> DataFrame:
-    """Orders with a usable total and lines, plus ``event_ts``; null discount 0.00, null status ``unknown``."""
-    kept = conform(orders, "shop_orders", nested=True).where(order_keep_rule())
+def clean_transactions(orders: DataFrame, whole_lines: bool = True) -> DataFrame:
+    """Orders with a usable total and lines, plus ``event_ts``; null discount 0.00, null status ``unknown``.
+
+    ``whole_lines=False`` leaves the line fields in their stored types, for reports that read only some of them.
+    """
+    kept = conform(orders, "shop_orders", nested=whole_lines).where(order_keep_rule())
     return kept.withColumns(
         {
             "discount": F.coalesce(F.col("discount"), F.lit(0).cast(MONEY)),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import parse_time, to_money
+from shoplens.functions.times import in_days
 
 
 def find_transactions(
@@ -26,6 +27,7 @@ def find_transactions(
     if user_id is not None:
         rows = rows.where(F.col("user_id") == user_id)
     if start is not None or end is not None:
+        rows = rows.where(in_days("timestamp", start and start[:10], end and end[:10]))
         ts = parse_time("timestamp", date_only_ok=False)
         if start is not None:
             rows = rows.where(ts >= parse_time(F.lit(start), date_only_ok=True))

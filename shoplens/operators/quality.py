@@ -1,4 +1,4 @@
-"""Data-quality reports: dangling references and table counts.
+"""Data-quality reports: dangling references, visits and orders that disagree, and table counts.
 
 References are counted per distinct id before they meet the target table, so
 a user referenced by a tenth of all rows is one row in the join.
@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import parse_time
+from shoplens.operators.cleaning import latest_session_versions
+
 
 def dangling_references(refs: Column | str, source: DataFrame, target: DataFrame, target_key: str, name: str) -> DataFrame:
     """One row ``check_name, bad_refs, null_refs`` for the references ``refs`` of ``source`` into ``target``."""
@@ -45,6 +48,37 @@ def referential_integrity_report(
     return report
 
 
+def visit_order_reconciliation(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per ``session_id`` and ``problem`` between a visit and the orders that name it, with their ``order_count``.
+
+    Problems: ``no_order`` (a converted visit without one), ``not_converted`` (an order of another visit),
+    ``several_orders``, ``other_user`` (a buyer on none of the visit's rows) and ``other_time`` (not the visit's end).
+    Status and end are those of the visit's latest version. Orders of no known visit are left out.
+    """
+    visits = latest_session_versions(sessions).select(
+        "session_id",
+        F.coalesce("conversion_status", F.lit("browsed")).alias("status"),
+        parse_time("end_time", date_only_ok=False).alias("ended"),
+    )
+    visitors = sessions.groupBy("session_id").agg(F.collect_set("user_id").alias("visitors"))
+    placed = orders.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.count_distinct("transaction_id").alias("order_count"),
+        F.collect_set("user_id").alias("buyers"),
+        F.collect_set(parse_time("timestamp", date_only_ok=False)).alias("times"),
+    )
+    both = visits.join(visitors, "session_id").join(placed, "session_id", "left")
+    converted, ordered = F.col("status") == "converted", F.col("order_count").isNotNull()
+    problems = {
+        "no_order": converted & ~ordered,
+        "not_converted": ~converted & ordered,
+        "several_orders": F.col("order_count") > 1,
+        "other_user": F.size(F.array_except("buyers", "visitors")) > 0,
+        "other_time": F.exists("times", lambda t: t != F.col("ended")),
+    }
+    named = F.array_compact(F.array(*[F.when(found, name) for name, found in problems.items()]))
+    return both.select("session_id", F.explode(named).alias("problem"), F.coalesce("order_count", F.lit(0)).alias("order_count"))
+
+
 def dataset_summary(tables: dict[str, DataFrame], products: DataFrame) -> DataFrame:
     """Row count per table, plus ``total_stock``: the sum of ``current_stock`` with nulls as 0."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]

@@ -210,8 +210,8 @@ def category_affinity(clean_orders: DataFrame, products: DataFrame, categories:
     ``product_affinity``. Two lines of one category never pair.
     """
     # The row id is assigned before unnesting, so all lines of one order row share it.
-    numbered = clean_orders.select(F.monotonically_increasing_id().alias("_order_row"), "items")
-    lines = numbered.select("_order_row", F.explode("items.product_id").alias("product_id"))
+    numbered = clean_orders.select(F.monotonically_increasing_id().alias("_order_row"), F.col("items.product_id").alias("_products"))
+    lines = numbered.select("_order_row", F.explode("_products").alias("product_id"))
     named = (
         lines.join(products.select("product_id", "category_id"), "product_id")
         .join(F.broadcast(categories.select("category_id", F.col("name").alias("category_name"))), "category_id")

@@ -4,7 +4,9 @@ the keyed visit index and the daily product counters."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.functions.times import in_days
 from shoplens.operators import activity, lookups
 from shoplens.plans.sqlparts import money, ratio, ts
 from shoplens.sources.tables import ShopTables
@@ -97,7 +99,8 @@ def _index(t: ShopTables) -> DataFrame:
 
 def recent_sessions(spark: SparkSession, data_dir: str, user_id: str = "user_000000007", n: int = 10) -> DataFrame:
     """A user's ``n`` newest visits from the keyed index."""
-    return activity.recent_sessions(_index(ShopTables(spark, data_dir)), user_id, n)
+    mine = ShopTables(spark, data_dir).sessions.where(F.col("user_id") == user_id)
+    return activity.recent_sessions(activity.latest_per_row_key(activity.user_sessions(mine)), user_id, n)
 
 
 RECENT_SESSIONS_SQL = f"""
@@ -157,7 +160,12 @@ def product_metrics_range(
     spark: SparkSession, data_dir: str, product_id: str = "prod_00013", start: str = "20260701", end: str = "20260801"
 ) -> DataFrame:
     """One product's daily counters over ``start <= day < end``."""
-    return activity.product_metrics_range(_metrics(ShopTables(spark, data_dir)), product_id, start, end)
+    t = ShopTables(spark, data_dir)
+    days = [f"{day[:4]}-{day[4:6]}-{day[6:]}" for day in (start, end)]
+    metrics = activity.product_daily_metrics(
+        t.sessions.where(in_days("start_time", *days)), t.shop_orders.where(in_days("timestamp", *days))
+    )
+    return activity.product_metrics_range(metrics, product_id, start, end)
 
 
 PRODUCT_METRICS_RANGE_SQL = f"""

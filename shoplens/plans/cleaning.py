@@ -145,6 +145,31 @@ REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def visit_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and orders that contradict each other, one row per visit and problem."""
+    t = ShopTables(spark, data_dir)
+    return quality.visit_order_reconciliation(t.sessions, t.shop_orders)
+
+
+VISIT_ORDER_RECONCILIATION_SQL = f"""
+WITH v AS (
+  SELECT session_id, coalesce(conversion_status, 'browsed') AS status, {ts('end_time', False)} AS ended
+  FROM ({LATEST_SESSION_VERSIONS_SQL})),
+o AS (
+  SELECT session_id, transaction_id, user_id, {ts('timestamp', False)} AS placed FROM shop_orders
+  WHERE session_id IN (SELECT session_id FROM sessions)),
+n AS (SELECT session_id, count(DISTINCT transaction_id) AS order_count FROM o GROUP BY 1),
+p AS (
+  SELECT session_id, 'no_order' AS problem FROM v WHERE status = 'converted' AND session_id NOT IN (SELECT session_id FROM n)
+  UNION SELECT session_id, 'not_converted' FROM v JOIN n USING (session_id) WHERE status <> 'converted'
+  UNION SELECT session_id, 'several_orders' FROM n WHERE order_count > 1
+  UNION SELECT session_id, 'other_user' FROM o WHERE user_id IS NOT NULL
+        AND (session_id, user_id) NOT IN (SELECT (session_id, user_id) FROM sessions WHERE user_id IS NOT NULL)
+  UNION SELECT session_id, 'other_time' FROM o JOIN v USING (session_id) WHERE placed <> ended)
+SELECT session_id, problem, coalesce(order_count, 0) AS order_count FROM p LEFT JOIN n USING (session_id)
+"""
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each shop dataset and the total remaining stock."""
     t = ShopTables(spark, data_dir)

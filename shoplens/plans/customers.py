@@ -169,7 +169,7 @@ FROM s JOIN users u ON s.user_id = u.user_id ORDER BY total_spent DESC NULLS LAS
 def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and revenue per registration-month cohort and order month, over cleaned orders."""
     t = ShopTables(spark, data_dir)
-    return customers.cohort_analysis(cleaning.clean_transactions(t.shop_orders), t.users)
+    return customers.cohort_analysis(cleaning.clean_transactions(t.shop_orders, whole_lines=False), t.users)
 
 
 COHORT_ANALYSIS_SQL = f"""
@@ -184,7 +184,7 @@ FROM o JOIN users u ON o.user_id = u.user_id GROUP BY 1, 2 ORDER BY 1, 2
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each registration cohort buying in each month."""
     t = ShopTables(spark, data_dir)
-    cohorts = customers.cohort_analysis(cleaning.clean_transactions(t.shop_orders), t.users)
+    cohorts = customers.cohort_analysis(cleaning.clean_transactions(t.shop_orders, whole_lines=False), t.users)
     return customers.cohort_retention(cohorts, t.users)
 
 

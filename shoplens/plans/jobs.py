@@ -43,7 +43,8 @@ def _store_for(spark: SparkSession, job: str, data_dir: str, out_dir: str | None
     if out_dir:
         return out_dir
     # One store per input folder, so jobs over different inputs never mix.
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    folder = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
     return work_dir(spark, job, tag)
 
 
@@ -314,12 +315,14 @@ def keyed_lookup(
 
 
 def keyed_lookup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
-    """Lookups over the keyed store (loaded first when absent); returns the user's newest visits."""
+    """Lookups over the keyed store (loaded first when absent), stored in its folder ``lookups``; returns the user's newest visits."""
     keyed_store = _store_for(spark, "keyed_store", data_dir, out_dir)
     if store.latest_version(spark, keyed_store) is None:
         load_keyed_store(spark, data_dir, keyed_store)
-    recent, _metrics = keyed_lookup(spark, keyed_store, **params)
-    return recent
+    recent, counters = keyed_lookup(spark, keyed_store, **params)
+    answers = os.path.join(keyed_store, "lookups")
+    version = store.commit_tables(answers, {"recent_sessions": recent.coalesce(1), "product_metrics_range": counters.coalesce(1)})
+    return JobOutput(answers, version).read(spark, "recent_sessions").orderBy("rank")
 
 
 # ---------------------------------------------------------------- chart data
@@ -386,17 +389,23 @@ def read_exported(spark: SparkSession, out: JobOutput, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).json(store.table_path(out.store, out.version, name))
 
 
-def ingest_json(spark: SparkSession, raw_dir: str, out_dir: str, datasets=EXPORT_TABLES) -> tuple[JobOutput, DataFrame]:
+def ingest_json(
+    spark: SparkSession, raw_dir: str, out_dir: str, datasets=EXPORT_TABLES, multiline_dir: str | None = None
+) -> tuple[JobOutput, DataFrame]:
     """Reads every JSON file of each dataset under ``raw_dir/<dataset>`` with its declared schema.
 
+    Files under ``multiline_dir/<dataset>`` hold one array or record each, written over many lines.
     Stores each dataset as a columnar table and its non-fitting records in
     ``<dataset>_quarantine``; returns where they went and a per-dataset count
-    of records read and quarantined.
+    of records read and quarantined. ``ShopTables`` opens the stored tables.
     """
     tables, parsed_sets = {}, []
     for name in datasets:
+        records = json_io.json_records(spark, os.path.join(raw_dir, name))
+        if multiline_dir is not None:
+            records = records.unionByName(json_io.json_records(spark, os.path.join(multiline_dir, name), multiline=True))
         # Kept rows and quarantined records come from one parse of the files.
-        parsed = json_io.parse_flagged(json_io.json_records(spark, os.path.join(raw_dir, name)), TABLES[name])
+        parsed = json_io.parse_flagged(records, TABLES[name])
         parsed_sets.append(parsed.persist(StorageLevel.MEMORY_AND_DISK))
         tables[name], tables[f"{name}_quarantine"] = json_io.split_flagged(parsed, TABLES[name])
     try:
@@ -422,6 +431,22 @@ def ingest_json(spark: SparkSession, raw_dir: str, out_dir: str, datasets=EXPORT
     return out, report
 
 
+def exports_to_reports(spark: SparkSession, raw_dir: str, out_dir: str, multiline_dir: str | None = None) -> DataFrame:
+    """From raw JSON exports to stored tables and every standard report; returns each user's lifetime value.
+
+    The datasets are ingested into the store ``tables``. The nightly batch, the SQL reports, the document load and the
+    lifetime values then read that store alone, and each keeps its results in a folder of its own under ``out_dir``.
+    """
+    tables = os.path.join(out_dir, "tables")
+    _tables, report = ingest_json(spark, raw_dir, tables, multiline_dir=multiline_dir)
+    store.commit_tables(os.path.join(out_dir, "ingest_report"), {"ingest_report": report.coalesce(1)})
+    run_shop_batch(spark, tables, os.path.join(out_dir, "shop_batch"))
+    run_sql_reports(spark, tables, os.path.join(out_dir, "sql_reports"))
+    load_documents(spark, tables, os.path.join(out_dir, "documents"))
+    scores, _reports = run_clv(spark, tables, os.path.join(out_dir, "clv"))
+    return scores.read(spark, "scores")
+
+
 # ---------------------------------------------------------------- incremental merges
 
 
@@ -435,7 +460,7 @@ def upsert_purchase_summary(
     batch id that was already applied is skipped, and the merge commits a new
     version only when complete. Returns the committed version.
     """
-    if batch_id in store.applied_batches(spark, state_dir):
+    if store.is_applied(spark, state_dir, batch_id):
         return store.latest_version(spark, state_dir)
     state = store.read_committed(spark, state_dir)
     delta = customers.user_purchase_stats(batch_orders).select(
@@ -465,7 +490,7 @@ def merge_product_daily_metrics(spark: SparkSession, state_dir: str, batch_order
     with no views or cart adds. A batch id already applied is skipped.
     Returns the committed version.
     """
-    if batch_id in store.applied_batches(spark, state_dir):
+    if store.is_applied(spark, state_dir, batch_id):
         return store.latest_version(spark, state_dir)
     state = store.read_committed(spark, state_dir)
     delta = activity.sum_metrics(activity.order_contributions(batch_orders)).select(

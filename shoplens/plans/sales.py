@@ -130,7 +130,7 @@ FROM per_row GROUP BY month ORDER BY month
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-purchase counts of product pairs over cleaned orders."""
-    return sales.product_affinity(cleaning.clean_transactions(ShopTables(spark, data_dir).shop_orders))
+    return sales.product_affinity(cleaning.clean_transactions(ShopTables(spark, data_dir).shop_orders, whole_lines=False))
 
 
 CLEAN_ORDERS_SQL = f"""
@@ -149,7 +149,7 @@ GROUP BY 1, 2 ORDER BY co_purchase_count DESC, product_a, product_b
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-purchase counts of category-name pairs over cleaned orders."""
     t = ShopTables(spark, data_dir)
-    return sales.category_affinity(cleaning.clean_transactions(t.shop_orders), t.products, t.categories)
+    return sales.category_affinity(cleaning.clean_transactions(t.shop_orders, whole_lines=False), t.products, t.categories)
 
 
 CATEGORY_AFFINITY_SQL = f"""

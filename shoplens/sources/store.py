@@ -29,8 +29,6 @@ from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "version long, batch_id string"
-# Version numbers skipped at most when earlier runs left uncommitted folders.
-MAX_ORPHANS = 1000
 
 Writer = Callable[[DataFrameWriter], DataFrameWriter]
 
@@ -39,28 +37,24 @@ def _version_name(version: int) -> str:
     return f"v{version:010d}"
 
 
-def commit_records(spark: SparkSession, store: str) -> list[tuple[int, str | None]]:
-    """``(version, batch_id)`` of every commit of a store, ascending; empty when it has none."""
+def commit_records(spark: SparkSession, store: str) -> DataFrame | None:
+    """``version, batch_id`` of every commit of a store; None when it has no commits."""
     try:
-        rows = (
-            spark.read.schema(COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(os.path.join(store, COMMITS))
-            .collect()
-        )
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(os.path.join(store, COMMITS))
     except AnalysisException:
-        return []
-    return sorted({(r["version"], r["batch_id"]) for r in rows if r["version"] is not None})
+        return None
 
 
 def latest_version(spark: SparkSession, store: str) -> int | None:
+    """The highest committed version; None when ``store`` is no store or has no commits."""
     records = commit_records(spark, store)
-    return records[-1][0] if records else None
+    return None if records is None else records.agg(F.max("version")).first()[0]
 
 
-def applied_batches(spark: SparkSession, store: str) -> set[str]:
-    """Batch ids whose application to the store has been committed."""
-    return {batch for _, batch in commit_records(spark, store) if batch is not None}
+def is_applied(spark: SparkSession, store: str, batch_id: str) -> bool:
+    """Whether the application of a batch to the store has been committed."""
+    records = commit_records(spark, store)
+    return records is not None and not records.where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def table_path(store: str, version: int, table: str) -> str:
@@ -83,7 +77,7 @@ def commit_tables(
     first = next(iter(tables.values()))
     spark = (first[0] if isinstance(first, tuple) else first).sparkSession
     version = (latest_version(spark, store) or 0) + 1
-    for _attempt in range(MAX_ORPHANS):
+    while True:
         try:
             _write_version(store, version, tables, fmt)
             break
@@ -92,8 +86,6 @@ def commit_tables(
                 raise
             # A failed or concurrent run holds this number: take the next one.
             version += 1
-    else:
-        raise RuntimeError(f"no free version number under {store}")
     record = spark.range(1).select(
         F.lit(version).cast("long").alias("version"), F.lit(batch_id).cast("string").alias("batch_id")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from shoplens.schemas import TABLES
+from shoplens.sources import store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,20 +48,22 @@ def conform(df: DataFrame, name: str, nested: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One dataset of ``data_dir`` with declared top-level types."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
-
-
 class ShopTables:
-    """Lazily opened datasets of one folder: ``tables.sessions``, ``tables["users"]``."""
+    """Lazily opened datasets of one folder, with declared top-level types: ``tables.sessions``, ``tables["users"]``.
+
+    The folder holds ``<name>.parquet`` tables, or it is a store such as ``ingest_json`` writes; of a store, the
+    version that was the latest when the object was made is read.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.version = store.latest_version(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        stored = self.version is not None
+        path = store.table_path(self.data_dir, self.version, name) if stored else table_path(self.data_dir, name)
+        return conform(self.spark.read.parquet(path), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, cleaning, customers
+from shoplens.plans import activity as visit_queries
 from shoplens.plans import jobs
+from shoplens.plans import sales as sales_queries
 from shoplens.sources import json_io, store
 from shoplens.sources.tables import ShopTables, conform
 from shoplens.testing import multiset_diff, plan_text, spark_rows
@@ -128,3 +130,20 @@ def test_commit_is_invisible_until_recorded(spark, scratch):
     assert store.latest_version(spark, scratch) is None
     assert store.commit(df, scratch) == 2
     assert store.read_committed(spark, scratch).count() == 1
+
+
+def test_reports_and_document_load_run_on_ingested_json(spark, sf001, scratch):
+    exported = jobs.export_json(spark, sf001, os.path.join(scratch, "export"))
+    raw = os.path.dirname(store.table_path(exported.store, exported.version, "users"))
+    scores = jobs.exports_to_reports(spark, raw, scratch)
+    assert same_rows(sales_queries.revenue_by_category(spark, sf001), sales_queries.revenue_by_category(spark, os.path.join(scratch, "tables")))
+    t = ShopTables(spark, sf001)
+    assert store.read_committed(spark, os.path.join(scratch, "documents"), "shop_orders").count() == t.shop_orders.count()
+    purchases, engagement = customers.user_purchase_stats(t.shop_orders), customers.user_engagement(t.sessions)
+    assert same_rows(customers.customer_lifetime_value(t.users, purchases, engagement), scores)
+
+
+def test_keyed_lookups_are_both_stored(spark, sf001, scratch):
+    jobs.keyed_lookup_job(spark, sf001, scratch)
+    stored = store.read_committed(spark, os.path.join(scratch, "lookups"), "product_metrics_range")
+    assert same_rows(visit_queries.product_metrics_range(spark, sf001), stored)

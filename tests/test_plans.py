@@ -59,3 +59,14 @@ def test_category_revenue_aggregates_lines_before_joining(spark, sf001):
 def test_nested_columns_are_pruned(spark, sf001):
     plan = plan_text(activity.conversion_by_device(spark, sf001))
     assert "ReadSchema: struct<device_profile:struct<type:string>,conversion_status:string>" in plan
+
+
+def test_reports_read_only_the_line_fields_they_use(spark, sf001):
+    for query in (sales.product_affinity, sales.category_affinity):
+        assert "items:array<struct<product_id:string>>" in plan_text(query(spark, sf001))
+
+
+def test_lookups_push_user_and_day_bounds_into_the_scan(spark, sf001):
+    assert "EqualTo(user_id,user_000000007)" in plan_text(activity.recent_sessions(spark, sf001))
+    assert "GreaterThanOrEqual(timestamp,2026-07-01)" in plan_text(sales.find_transactions(spark, sf001))
+    assert "GreaterThanOrEqual(start_time,2026-07-01)" in plan_text(activity.product_metrics_range(spark, sf001))
