@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shoplens.llm import textbytes as tb
 from shoplens.llm.suffix_array import common_prefixes, suffix_array
@@ -26,6 +25,26 @@ ANCHOR = 16
 ANCHOR_BITS = 48
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 4 << 20
+#: Hashes looked at together for their minima, few enough to stay in the processor's cache, and the bits that number them.
+PART, PLACE_BITS = 1 << 16, 17
+ANCHORS_AT_ONCE = 1 << 20
+
+
+def last_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` hashes, the place of the smallest one by its high bits, the last one of equals.
+
+    The low bits are replaced by places, counted from the end, so that a minimum brings its place along.
+    """
+    low, places = np.uint64((1 << PLACE_BITS) - 1), []
+    for begin in range(0, len(hashes) - width + 1, PART):
+        part = hashes[begin : begin + PART + width - 1]
+        least, size = (part & ~low) | np.arange(len(part), dtype=np.uint64)[::-1], 1
+        while size < width:
+            step = min(size, width - size)
+            least = np.minimum(least[step:], least[:-step])
+            size += step
+        places.append(begin + len(part) - 1 - (least & low).astype(np.int64))
+    return np.concatenate(places)
 
 
 def anchored_blocks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -40,12 +59,7 @@ def anchored_blocks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH)
         return none, none, none, none
     starts = np.arange(len(data) - ANCHOR + 1)
     hashes = tb.range_hashes(data, starts, starts + ANCHOR)
-    least, at, size = hashes, starts, 1
-    while size < width:
-        step = min(size, width - size)
-        later = least[step:] <= least[:-step]
-        least, at = np.where(later, least[step:], least[:-step]), np.where(later, at[step:], at[:-step])
-        size += step
+    at = last_minima(hashes, width)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:n]
     inside = np.flatnonzero(np.arange(n) + length <= bounds[row + 1])
     if not len(inside):
@@ -64,6 +78,32 @@ def _anchors(batches):
         yield {"id": batch.column("id").take(pa.array(row[first])), "anchor": anchor[first]}
 
 
+def _shared_anchors(batches):
+    """Lists of the anchors that a document has in common with others. Rows come by anchor.
+
+    If several documents have an anchor, a row of each of them stands beside a row of another one.
+    A document's list can come in parts, and the last row of one round is looked at again in the next.
+    """
+    ids, anchor, waiting, n = [], [], True, 0
+    while waiting:
+        batch = next(batches, None)
+        waiting = batch is not None
+        if waiting:
+            ids.append(batch.column("id").to_numpy())
+            anchor.append(batch.column("anchor").to_numpy())
+            n += batch.num_rows
+        if not n or (waiting and n < ANCHORS_AT_ONCE):
+            continue
+        all_ids, all_anchors = np.concatenate(ids), np.concatenate(anchor)
+        meets = (all_anchors[1:] == all_anchors[:-1]) & (all_ids[1:] != all_ids[:-1])
+        shared = np.flatnonzero(np.append(meets, False) | np.append(False, meets))
+        shared = shared[np.argsort(all_ids[shared], kind="stable")]
+        owner, first = np.unique(all_ids[shared], return_index=True)
+        edges = np.append(first, len(shared)).astype(np.int32)
+        yield {"id": owner, "anchors": pa.ListArray.from_arrays(edges, all_anchors[shared])}
+        ids, anchor, n = [all_ids[-1:]], [all_anchors[-1:]], 1
+
+
 def _blocks(batches):
     """The blocks of each document whose anchors are in its list ``anchors``."""
     for batch in tb.slices(batches, "text", SLICE_BYTES):
@@ -194,9 +234,9 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     copies = digests.join(groups, ["hash", "size"]).filter("id > first").select("id").distinct()
 
     anchors = map_batches(texts, _anchors, f"id {kind}, anchor long")
-    same = Window.partitionBy("anchor")
-    shared = anchors.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)}).filter("low < high")
-    lists = shared.groupBy("id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "id", "left_anti")
+    by_anchor = anchors.repartition("anchor").sortWithinPartitions("anchor")
+    shared = map_batches(by_anchor, _shared_anchors, f"id {kind}, anchors array<long>")
+    lists = shared.groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")).join(copies, "id", "left_anti")
     blocks = map_batches(texts.join(lists, "id"), _blocks, f"id {kind}, anchor long, at long, block binary")
     ordered = blocks.repartition("anchor").sortWithinPartitions("anchor", "id")
     spans = map_batches(ordered, _shared_spans, f"id {kind}, start long, end long")
