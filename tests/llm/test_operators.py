@@ -80,6 +80,16 @@ def test_lines_of_many_sites_go(spark):
     assert few.isEmpty()
 
 
+def test_short_pages_lose_shared_lines_and_copied_pages_keep_theirs(spark):
+    header, footer = "a shared header much longer than the page below it", "a long footer that all of the sites share"
+    page = [f"paragraph {i} of a page that many sites copied" for i in range(6)]
+    short = {i: f"{header}\nown {i}\n{footer}" for i in range(12)}
+    copies = {20 + i: "\n".join([f"site {i}", *page]) for i in range(12)} | {40 + i: "\n".join(page) for i in range(12)}
+    rows = [(i, t, f"s{i % 20}") for i, t in (short | copies).items()]
+    cleaned = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {i: f"own {i}" for i in short} | copies
+
+
 def test_near_duplicates_are_grouped(docs):
     groups = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
     assert {i: c for i, c in groups.items() if i != c} == {3: 0, 4: 2, 11: 10}
