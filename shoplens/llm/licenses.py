@@ -5,6 +5,9 @@ trained on the notices below, varied at random, against sentences of the corpus
 itself. A decision needs two things: a probability above a limit that held-out
 corpus sentences practically never reach, else the class is unknown, and most of
 the words of one of the family's notices in the sentence.
+
+A sentence may be wrapped over several lines. Lines are judged on their own, as
+many notices have no full stop, and so are short spans of words across lines.
 """
 
 from __future__ import annotations
@@ -76,6 +79,8 @@ STEPS, RATE, DECAY = 80, 3.0, 1e-5
 MIN_PROBABILITY, MAX_LIMIT = 0.5, 0.9
 #: Share of a notice's distinct words that a sentence must hold to confirm its family.
 MIN_SHARED_WORDS = 0.75
+#: Words of a span across lines, and from one span's start to the next; any 18 words in a row, as many as a notice has, lie in one span.
+SPAN, STEP = 20, 3
 
 
 def split_sentences(values: pa.Array) -> tuple[tb.Words, np.ndarray]:
@@ -93,6 +98,27 @@ def split_sentences(values: pa.Array) -> tuple[tb.Words, np.ndarray]:
     return words, np.flatnonzero(first)
 
 
+def wrapped_spans(words: tb.Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of overlapping spans over each sentence that goes on after a line break.
+
+    ``first`` holds the first words that ``split_sentences`` gives. Lines without a word end a paragraph and its sentence.
+    """
+    data = words.data
+    stops = np.zeros(len(data) + 1, np.int64)
+    stops[1:-1] = np.cumsum(np.isin(data[:-1], [ord(c) for c in ".!?"]) & tb.WHITE_SPACE[data[1:]])
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    start, before = words.starts[first[1:]], words.ends[first[1:] - 1]
+    ends = (words.row[first[1:]] != words.row[first[1:] - 1]) | (stops[start] > stops[before]) | (breaks[start] > breaks[before] + 1)
+    begins = np.flatnonzero(np.concatenate([[True], ends]))
+    begin, end = first[begins], np.append(first[begins[1:]], len(words.starts))
+    wrapped = (np.diff(np.append(begins, len(first))) > 1) | (end - begin > SPAN)
+    begin, end = begin[wrapped], end[wrapped]
+    count = np.maximum(-(-(end - begin - SPAN) // STEP), 0) + 1
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(begin, count) + nth * STEP
+    return at, np.minimum(at + SPAN, np.repeat(end, count))
+
+
 def features(hashes: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-gram numbers, and the sentence that holds each."""
     parts = [tb.windows(hashes, sentence, n) for n in NGRAMS]
@@ -124,6 +150,62 @@ class LicenceModel:
         """Whether the words hold most of one of the family's notices."""
         return any(np.isin(notice, words).mean() >= MIN_SHARED_WORDS for of, notice in self.notices if of == family)
 
+    def possible(self, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Which ranges of words have enough words of some notice, repeated ones included, to be confirmed."""
+        known = np.unique(np.concatenate([notice for _, notice in self.notices]))
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        at[known[at] != hashes] = len(known)
+        out = np.zeros(len(first), bool)
+        for _, notice in self.notices:
+            total = np.concatenate([[0], np.cumsum(np.append(np.isin(known, notice), False)[at])])
+            out |= total[last] - total[first] >= MIN_SHARED_WORDS * len(notice)
+        return out
+
+    def notices_in(self, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """First and last word, family and probability of the ranges of words that are notices."""
+        likely = np.flatnonzero(self.possible(hashes, first, last))
+        if not len(likely):
+            return []
+        first, last = first[likely], last[likely]
+        sizes = last - first
+        part = np.repeat(np.arange(len(first)), sizes)
+        inside = np.arange(len(part)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[part]
+        chance = self.probabilities(hashes[inside], part, len(first))
+        family = chance[:, 1:].argmax(axis=1) + 1
+        best = chance[np.arange(len(first)), family]
+        return [
+            (int(first[i]), int(last[i]), int(family[i]), float(best[i])) for i in np.flatnonzero(best >= self.least)
+            if self.confirmed(family[i], hashes[first[i] : last[i]])
+        ]
+
+    def same_words(self, family: int, other: int, words: np.ndarray) -> bool:
+        """Whether all that makes the words a notice of ``family`` also belongs to a notice of ``other``."""
+        wider = [notice for of, notice in self.notices if of == other]
+        found = [notice[np.isin(notice, words)] for of, notice in self.notices if of == family and np.isin(notice, words).mean() >= MIN_SHARED_WORDS]
+        return any(np.isin(part, notice).all() for part in found for notice in wider)
+
+
+def join_notices(model: LicenceModel, hashes: np.ndarray, lines: list[tuple], spans: list[tuple]) -> list[tuple]:
+    """The notices of single lines and of spans across lines, each once and in text order.
+
+    A line's notice stands for the spans around it that name the same family, and gives way to a span of another
+    family whose notice it is the beginning or end of. Overlapping spans of one family are one notice.
+    """
+    gone, joined = set(), []
+    starts = np.array([line[0] for line in lines], np.int64)
+    for first, last, family, chance in spans:
+        near = range(max(int(np.searchsorted(starts, first, side="right")) - 1, 0), int(np.searchsorted(starts, last)))
+        near = [i for i in near if lines[i][1] > first]
+        if any(lines[i][2] == family for i in near):
+            continue
+        gone.update(i for i in near if model.same_words(lines[i][2], family, hashes[lines[i][0] : lines[i][1]]))
+        same = next((i for i in range(len(joined) - 1, -1, -1) if joined[i][2] == family), None)
+        if same is not None and joined[same][1] > first:
+            joined[same] = (joined[same][0], last, family, max(chance, joined[same][3]))
+        else:
+            joined.append((first, last, family, chance))
+    return sorted([line for i, line in enumerate(lines) if i not in gone] + joined)
+
 
 def _hashed(texts: list[str]) -> list[np.ndarray]:
     words = tb.split_words(pa.array(texts, pa.large_string()), SEPARATORS, lower=True)
@@ -146,7 +228,7 @@ def train(other_text: list[str], seed: int = 0) -> LicenceModel:
     for family, notice in notices:
         for _ in range(VARIANTS):
             kept = notice[random.random(len(notice)) > 0.05]
-            around = random.choice(filler, random.integers(0, 6))
+            around = random.choice(filler, random.integers(0, max(SPAN - len(notice), 5) + 1))
             cut = random.integers(0, len(around) + 1)
             rows.append(np.concatenate([around[:cut], kept, around[cut:]]))
             classes.append(family)
@@ -186,8 +268,8 @@ def train(other_text: list[str], seed: int = 0) -> LicenceModel:
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """One row per row of ``docs``: ``key`` and ``licences``, its notices in text order.
 
-    Each notice has its ``family``, the model's ``probability``, the number of its ``paragraph`` (line, from 0) and the
-    byte range ``start``-``end`` of its sentence. Texts without a notice, null and empty ones have an empty list.
+    Each notice has its ``family``, the model's ``probability``, the number of its ``paragraph`` (first line, from 0) and
+    the byte range ``start``-``end`` of its sentence, or of the spans that hold it if it is wrapped over lines. Texts without a notice, null and empty ones have an empty list.
     The model is trained on a sample of at most ``sample_documents`` texts, the same ones for the same table.
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
@@ -200,18 +282,16 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
             words, first = split_sentences(batch.column("text"))
             found = [[] for _ in range(batch.num_rows)]
             if len(first):
-                hashes, last = words.hashes(), np.append(first[1:], len(words.starts))
-                chance = model.value.probabilities(hashes, np.repeat(np.arange(len(first)), last - first), len(first))
-                family = chance[:, 1:].argmax(axis=1) + 1
-                for s in np.flatnonzero(chance[np.arange(len(first)), family] >= model.value.least):
-                    if model.value.confirmed(family[s], hashes[first[s] : last[s]]):
-                        row = words.row[first[s]]
-                        base, start = words.bounds[row], words.starts[first[s]]
-                        found[row].append({
-                            "family": FAMILIES[family[s]], "probability": float(chance[s, family[s]]),
-                            "paragraph": int((words.data[base:start] == 10).sum()),
-                            "start": int(start - base), "end": int(words.ends[last[s] - 1] - base),
-                        })
+                hashes, m = words.hashes(), model.value
+                lines = m.notices_in(hashes, first, np.append(first[1:], len(words.starts)))
+                for begin, end, family, chance in join_notices(m, hashes, lines, m.notices_in(hashes, *wrapped_spans(words, first))):
+                    row = words.row[begin]
+                    base, start = words.bounds[row], words.starts[begin]
+                    found[row].append({
+                        "family": FAMILIES[family], "probability": chance,
+                        "paragraph": int((words.data[base:start] == 10).sum()),
+                        "start": int(start - base), "end": int(words.ends[end - 1] - base),
+                    })
             yield {"key": batch.column("key"), "licences": found}
 
     notice = "struct<family: string, probability: double, paragraph: long, start: long, end: long>"

@@ -170,6 +170,40 @@ def test_licence_notices(spark, docs):
     assert {i: f for i, f in found.items() if f} == {100: ["MIT"], 101: ["CC-BY-NC"]}
 
 
+WRAPPED_NOTICES = {
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MIT": """Permission is hereby granted, free of charge,
+to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal
+in the Software without restriction.""",
+    "BSD": """Redistribution and use in source and binary
+forms, with or without modification, are
+permitted provided that the following conditions are met:""",
+    "MPL-2.0": """This Source Code Form is subject to the
+terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one.""",
+    "Apache-2.0": """Licensed under the Apache
+License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "CC-BY-SA": """This work is licensed under a Creative Commons Attribution-
+ShareAlike 4.0 International License""",
+}
+
+
+def test_wrapped_licence_notices(spark, docs):
+    before, after = "A first line without a stop\n\n", "\n\nThe text goes on here"
+    rows = [(100 + i, before + text + after) for i, text in enumerate(WRAPPED_NOTICES.values())]
+    rows += [(200 + i, "\n".join(f"# {line}" for line in text.split("\n"))) for i, text in enumerate(WRAPPED_NOTICES.values())]
+    rows.append((300, "Released under the MIT License\nLicensed under CC BY-NC 4.0\nand more words"))
+    marked = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: [n["family"] for n in r["licences"]] for r in licenses.find_licences(marked).collect()}
+    expected = {start + i: {family} for start in (100, 200) for i, family in enumerate(WRAPPED_NOTICES)}
+    assert {i: set(f) for i, f in found.items() if f} == expected | {300: {"MIT", "CC-BY-NC"}}
+
+
 def test_empty_tables(spark, docs, items):
     none = docs.limit(0)
     path = _tokenizer("byte_bpe_50k.json")
