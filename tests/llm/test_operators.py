@@ -70,6 +70,17 @@ def test_repetition_counts(docs):
     assert set(quality_rules.filter_documents(docs).columns) == set(docs.columns)
 
 
+def test_repeated_passages_go_and_repeated_headers_stay(spark):
+    word = iter(range(1000))
+    text = lambda n: " ".join(f"w{next(word)}" for _ in range(n))
+    part = text(12)
+    passage = f"{text(40)} {part} {text(40)}\n{text(10)} {part} {text(40)}"
+    header = f"{part}\n{text(60)}\n{part}\n{text(70)}"
+    docs = spark.createDataFrame([(0, passage), (1, header)], "doc_id long, text string")
+    judged = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in quality_rules.judge(quality_rules.repetition_measures(docs)).collect()}
+    assert judged == {0: (False, False), 1: (False, True)}
+
+
 def test_lines_of_many_sites_go(spark):
     own = [f"text {i} of its own, long enough to stand" for i in range(12)]
     rows = [(i, f"{own[i]}\nshared footer", f"site{i}") for i in range(12)] + [(20, "shared footer", "a"), (21, None, "b"), (22, "", None)]
