@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     decontamination,
     language_model,
+    lexical_search,
     licenses,
     line_dedup,
     near_dedup,
     packing,
     quality_rules,
     suffix_dedup,
+    token_counts,
     token_files,
 )
 from shoplens.session import work_dir
@@ -100,3 +102,18 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_dedup.remove_repeated_strings(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is longer than 512 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def closest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each test item, from a new index of the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    path = work_dir(spark, "lexical_index", uuid.uuid4().hex)
+    lexical_search.write_index(docs, path)
+    return lexical_search.search(path, docs, read_table(spark, data_dir, "benchmark"))

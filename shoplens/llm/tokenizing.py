@@ -75,7 +75,7 @@ class PieceEncoder:
     def encode(self, values: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids in one array, each row's followed by ``end_id``, and the rows' bounds; null is empty."""
         data, bounds = tb.text_bytes(values)
-        cuts = _split_points(data, bounds)
+        cuts = split_points(data, bounds)
         edges = np.append(cuts, len(data))
         if self.folds:
             visible = ~tb.WHITE_SPACE[data]
@@ -101,7 +101,7 @@ def _room(values: np.ndarray, size: int) -> np.ndarray:
     return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
 
 
-def _split_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def split_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where a text can be cut without changing any id.
 
     That is at each row's start, before a run of ASCII white space unless other white space precedes it, and
