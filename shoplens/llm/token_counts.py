@@ -138,6 +138,23 @@ def _known_and_rest(pattern: re.Pattern[bytes] | None, frequent):
     return run
 
 
+def _least_count(sizes: DataFrame, most: int) -> int:
+    """A count that at most ``most`` pre-tokens reach, and that nearly so many do.
+
+    Counts are grouped by their powers of two and the next four bits, so the driver sees a few hundred numbers.
+    """
+    power = F.floor(F.log2("n"))
+    step = F.greatest(F.pow(F.lit(2.0), power - 4), F.lit(1.0))
+    edge = (F.floor(F.col("n") / step) * step).cast("long")
+    total, least = 0, (1 << 63) - 1
+    for count, n in sorted(map(tuple, sizes.groupBy(edge.alias("edge")).count().collect()), reverse=True):
+        total += n
+        if total > most:
+            break
+        least = count
+    return least
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_bytes`` (of UTF-8) and ``n_tokens``.
 
@@ -154,8 +171,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     pieces = map_batches(texts.select("text"), _distinct_pieces(pattern), "hash long, n long, piece string")
     pieces = pieces.groupBy("hash", "piece").agg(F.sum("n").alias("n"))
     sizes = settled(map_batches(pieces, _piece_sizes(context.broadcast(definition)), "hash long, n long, n_tokens long"))
-    # A fixed number of rows, however large the corpus.
-    top = sizes.orderBy(F.desc("n"), "hash").limit(frequent).select("hash", "n_tokens").toPandas()
+    top = sizes.filter(F.col("n") >= _least_count(sizes, frequent)).select("hash", "n_tokens").toPandas()
     hashes = top["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     shared = context.broadcast((hashes[order], top["n_tokens"].to_numpy(np.int64)[order]))
