@@ -39,7 +39,7 @@ class JobOutput:
         return spark.read.parquet(store.table_path(self.store, self.version, table))
 
 
-def _store_for(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
+def store_for(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
     if out_dir:
         return out_dir
     # One store per input folder, so jobs over different inputs never mix.
@@ -73,7 +73,7 @@ def run_shop_batch(spark: SparkSession, data_dir: str, out_dir: str) -> JobOutpu
 
 def shop_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nightly batch over raw orders and visits; returns the cleaning report."""
-    out = run_shop_batch(spark, data_dir, _store_for(spark, "shop_batch_job", data_dir, out_dir))
+    out = run_shop_batch(spark, data_dir, store_for(spark, "shop_batch_job", data_dir, out_dir))
     return out.read(spark, "cleaning_report").orderBy(F.col("dataset").desc())
 
 
@@ -147,7 +147,7 @@ def run_sql_reports(spark: SparkSession, data_dir: str, out_dir: str, n: int = 1
 
 def sql_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four SQL reports; returns revenue by category."""
-    out = run_sql_reports(spark, data_dir, _store_for(spark, "sql_reports_job", data_dir, out_dir))
+    out = run_sql_reports(spark, data_dir, store_for(spark, "sql_reports_job", data_dir, out_dir))
     return out.read(spark, "revenue_by_category").orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("category_name").asc_nulls_last()
     )
@@ -179,7 +179,7 @@ def run_clv(spark: SparkSession, data_dir: str, out_dir: str, top_n: int = 15) -
 
 def clv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lifetime value of every user; top 15 and summary statistics are stored beside the scores."""
-    scores, _reports = run_clv(spark, data_dir, _store_for(spark, "clv_job", data_dir, out_dir))
+    scores, _reports = run_clv(spark, data_dir, store_for(spark, "clv_job", data_dir, out_dir))
     return scores.read(spark, "scores")
 
 
@@ -241,7 +241,7 @@ def stored_document(spark: SparkSession, out: JobOutput, name: str) -> DataFrame
 
 def document_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace-loads the five datasets; returns the stored row counts and total stock."""
-    out = load_documents(spark, data_dir, _store_for(spark, "document_load_job", data_dir, out_dir))
+    out = load_documents(spark, data_dir, store_for(spark, "document_load_job", data_dir, out_dir))
     stored = {name: stored_document(spark, out, name) for name in EXPORT_TABLES}
     return quality.dataset_summary(stored, stored["products"])
 
@@ -263,7 +263,7 @@ def run_document_reports(spark: SparkSession, data_dir: str, out_dir: str, n: in
 
 def document_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four document-store reports; returns the most purchased products."""
-    out = run_document_reports(spark, data_dir, _store_for(spark, "document_reports_job", data_dir, out_dir))
+    out = run_document_reports(spark, data_dir, store_for(spark, "document_reports_job", data_dir, out_dir))
     return out.read(spark, "most_purchased_products").orderBy(
         F.col("total_quantity_sold").desc_nulls_last(), "product_id"
     )
@@ -289,7 +289,7 @@ def load_keyed_store(spark: SparkSession, data_dir: str, out_dir: str) -> JobOut
 
 def keyed_store_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads the keyed tables; returns the stored visit index."""
-    out = load_keyed_store(spark, data_dir, _store_for(spark, "keyed_store", data_dir, out_dir))
+    out = load_keyed_store(spark, data_dir, store_for(spark, "keyed_store", data_dir, out_dir))
     return out.read(spark, "user_sessions")
 
 
@@ -316,7 +316,7 @@ def keyed_lookup(
 
 def keyed_lookup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
     """Lookups over the keyed store (loaded first when absent), stored in its folder ``lookups``; returns the user's newest visits."""
-    keyed_store = _store_for(spark, "keyed_store", data_dir, out_dir)
+    keyed_store = store_for(spark, "keyed_store", data_dir, out_dir)
     if store.latest_version(spark, keyed_store) is None:
         load_keyed_store(spark, data_dir, keyed_store)
     recent, counters = keyed_lookup(spark, keyed_store, **params)
@@ -344,7 +344,7 @@ def run_chart_data(spark: SparkSession, data_dir: str, out_dir: str, n: int = 10
 
 def chart_data_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Data of the four shop charts; returns buyers per spend tier."""
-    out = run_chart_data(spark, data_dir, _store_for(spark, "chart_data_job", data_dir, out_dir))
+    out = run_chart_data(spark, data_dir, store_for(spark, "chart_data_job", data_dir, out_dir))
     return out.read(spark, "spend_tiers").orderBy("tier_order")
 
 
@@ -380,7 +380,7 @@ def export_report(spark: SparkSession, out: JobOutput) -> DataFrame:
 
 def dataset_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports the five datasets as JSON Lines; returns per-table record counts and the largest file."""
-    out = export_json(spark, data_dir, _store_for(spark, "dataset_export_job", data_dir, out_dir))
+    out = export_json(spark, data_dir, store_for(spark, "dataset_export_job", data_dir, out_dir))
     return export_report(spark, out)
 
 
