@@ -380,3 +380,15 @@ def visit_funnel_steps(sessions: DataFrame, steps: tuple = FUNNEL_STEPS) -> Data
     return counts.select("device_type", "visits", *[f"reached_{step}" for step in steps], *shares).orderBy(
         F.col("device_type").asc_nulls_first()
     )
+
+
+def trending_products(product_views: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products viewed most in each hour: ``hour, rank, product_id, views``.
+
+    Expects the ``hour``, ``seq`` and ``product_id`` of every view. Views with the same ``seq`` count once, and equal
+    counts rank by product id.
+    """
+    counts = product_views.dropDuplicates(["seq"]).groupBy("hour", "product_id").agg(F.count(F.lit(1)).alias("views"))
+    order = Window.partitionBy("hour").orderBy(F.col("views").desc(), "product_id")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(F.col("hour").cast("timestamp_ntz").alias("hour"), "rank", "product_id", "views")

@@ -272,3 +272,11 @@ def _funnel_sql() -> str:
 
 
 VISIT_FUNNEL_STEPS_SQL = _funnel_sql()
+
+
+TRENDING_PRODUCTS_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (seq) date_trunc('hour', {ts('timestamp', False)}) AS hour, product_id FROM page_views
+           WHERE page_type = 'product_detail' AND product_id IS NOT NULL AND {ts('timestamp', False)} IS NOT NULL)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY count(*) DESC, product_id) AS INTEGER) AS rank, product_id, count(*) AS views
+FROM v GROUP BY hour, product_id QUALIFY rank <= 10
+"""

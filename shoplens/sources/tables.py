@@ -60,10 +60,14 @@ class ShopTables:
         self.data_dir = data_dir
         self.version = store.latest_version(spark, data_dir)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def as_stored(self, name: str) -> DataFrame:
+        """The dataset with the columns and types of its files."""
         stored = self.version is not None
         path = store.table_path(self.data_dir, self.version, name) if stored else table_path(self.data_dir, name)
-        return conform(self.spark.read.parquet(path), name)
+        return self.spark.read.parquet(path)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return conform(self.as_stored(name), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, customers, stats
-from shoplens.sources.json_io import read_json_dataset
+from shoplens.sources.json_io import broken_array_pieces, read_json_dataset
 
 
 def _read(spark, folder, content, **options):
@@ -31,6 +31,11 @@ def test_array_without_any_intact_record_is_quarantined(spark, tmp_path):
     assert rows == [] and rest == ["{"]
 
 
+def test_large_broken_array_is_taken_apart_in_one_pass():
+    records = [f'{{"user_id": "u{i}"}}' for i in range(100_000)]
+    assert broken_array_pieces("[" + ", ".join(records) + ', {"user_id": "u') == [*records, '{"user_id": "u']
+
+
 def test_array_over_several_lines(spark, tmp_path):
     text = '[\n  {\n    "user_id": "u1"\n  },\n  {\n    "user_id": "u2"\n  }\n]\n'
     assert _read(spark, tmp_path / "d", text, multiline=True) == (["u1", "u2"], [])
