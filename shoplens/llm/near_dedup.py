@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import textbytes as tb
 from shoplens.llm.graph import connected_components, settled
+from shoplens.llm.wanted import maybe_wanted
 from shoplens.llm.workers import map_batches
 
 SHINGLE = 5
@@ -143,7 +144,8 @@ def _candidates(members: DataFrame, small_sets: DataFrame | None = None) -> Data
 def _verified(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = map_batches(texts.join(wanted, "id", "left_semi"), _sets, f"id {kind}, shingles array<long>")
+    wanted = settled(wanted)
+    sets = map_batches(maybe_wanted(texts, "id", wanted, "id").join(wanted, "id", "left_semi"), _sets, f"id {kind}, shingles array<long>")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     return both.filter(_similar("of_a", "of_b")).select("a", "b")
