@@ -1,9 +1,9 @@
 """Fast tokenization of whole text columns with a trained tokenizer file.
 
 Both word-level and byte-level BPE vocabularies split a text before they merge,
-so each piece between safe split points always gets the same ids. A task finds
-the distinct pieces of a slice with Arrow, encodes only those it has not met
-before, and assembles the ids of all rows with numpy.
+so each piece between safe split points always gets the same ids. A task looks
+the pieces of a slice up by their 64-bit hashes, encodes only those it has not
+met before, and assembles the ids of all rows with numpy.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ import pyarrow as pa
 from shoplens.llm import textbytes as tb
 
 SLICE_BYTES = 8 << 20
-#: Pieces a worker remembers (about 200 MB); beyond that it starts afresh.
-MAX_PIECES = 1_000_000
+#: Pieces a worker remembers (about 80 MB); the ids of further ones are forgotten after their slice.
+MAX_PIECES = 2_000_000
+#: Pieces encoded at once: the library needs about a kilobyte for each.
+BATCH = 2_000
 
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -30,6 +32,33 @@ PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[[c for c in range(0x21, 0x7F) if not ALNUM[c] and c != ord("'")]] = True
 
 
+class PieceIds:
+    """Ids of pieces by the pieces' hashes: sorted hashes, and where each one's ids stand."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's place, and whether it is known."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.searchsorted(self.hashes, hashes)
+        at[at == len(self.hashes)] = 0
+        return at, self.hashes[at] == hashes
+
+    def add(self, hashes: np.ndarray, encoded: list[list[int]]) -> PieceIds:
+        """These and the ids of further pieces, whose hashes are sorted."""
+        more, sizes = PieceIds(), np.fromiter(map(len, encoded), np.int64, len(encoded))
+        at = np.searchsorted(self.hashes, hashes)
+        more.hashes = np.insert(self.hashes, at, hashes)
+        more.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        more.sizes = np.insert(self.sizes, at, sizes)
+        more.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
+        return more
+
+
 class PieceEncoder:
     """A tokenizer with a memory of the pieces it has encoded."""
 
@@ -42,38 +71,37 @@ class PieceEncoder:
         same = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("word a", "\n Word  A ")]
         #: True if case and white space make no difference to the ids.
         self.folds = same[0] == same[1]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
-
-    def _entries(self, pieces: list[str]) -> np.ndarray:
-        """The memory's index for each piece; new ones are encoded first."""
-        found = list(map(self.known.get, pieces))
-        new = [piece for piece, at in zip(pieces, found) if at is None]
-        if not new:
-            return np.array(found, np.int64)
-        if len(self.known) and len(self.known) + len(new) > MAX_PIECES:
-            self._forget()
-            new = pieces
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(part))
-            flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-            n = len(self.known)
-            used = self.ends[n - 1] if n else 0
-            self.ids = _room(self.ids, used + len(flat))
-            self.ends = _room(self.ends, n + len(part))
-            self.ids[used : used + len(flat)] = flat
-            self.ends[n : n + len(part)] = used + np.cumsum(sizes)
-            self.known.update(zip(part, range(n, n + len(part))))
-        return np.fromiter(map(self.known.get, pieces), np.int64, len(pieces))
+        self.known = PieceIds()
+
+    def _ids_of(self, data: np.ndarray, edges: np.ndarray) -> tuple[PieceIds, np.ndarray]:
+        """Ids that cover all pieces of a slice, and each piece's place in them."""
+        hashes = tb.range_hashes(data, edges[:-1], edges[1:])
+        at, found = self.known.find(hashes)
+        if found.all():
+            return self.known, at
+        new, first, which = np.unique(hashes[~found], return_index=True, return_inverse=True)
+        pieces = pa.LargeStringArray.from_buffers(len(hashes), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
+        pieces = pieces.take(pa.array(np.flatnonzero(~found)[first])).to_pylist()
+        encoded = []
+        for start in range(0, len(pieces), BATCH):
+            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[start : start + BATCH], add_special_tokens=False)]
+        ids = self.known.add(new, encoded)
+        if len(ids.hashes) <= MAX_PIECES:
+            self.known = ids
+        # The new pieces have moved those behind them.
+        at[found] += np.searchsorted(new, hashes[found])
+        at[~found] = np.searchsorted(ids.hashes, new)[which]
+        return ids, at
 
     def encode(self, values: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids in one array, each row's followed by ``end_id``, and the rows' bounds; null is empty."""
+        rows = pa.record_batch([values], names=["text"])
+        parts = [self._encoded(part.column("text"), end_id) for part in tb.slices(iter([rows]), "text")]
+        sizes = [np.diff(bounds) for _, bounds in parts]
+        none = np.zeros(0, np.uint32)
+        return np.concatenate([none, *[ids for ids, _ in parts]]), np.concatenate([[0], np.cumsum(np.concatenate([none, *sizes]), dtype=np.int64)])
+
+    def _encoded(self, values: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = tb.text_bytes(values)
         cuts = split_points(data, bounds)
         edges = np.append(cuts, len(data))
@@ -81,26 +109,17 @@ class PieceEncoder:
             visible = ~tb.WHITE_SPACE[data]
             before = np.concatenate([[0], np.cumsum(visible)])
             data, edges = tb.LOWER[data[visible]], before[edges]
-        data = np.ascontiguousarray(data)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
-        entry = self._entries(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        ends = self.ends[entry]
-        starts = np.where(entry > 0, self.ends[entry - 1], 0)
-        sizes = ends - starts
+        known, place = self._ids_of(np.ascontiguousarray(data), edges)
+        starts, sizes = known.starts[place], known.sizes[place]
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = total[np.searchsorted(cuts, bounds)] + np.arange(len(bounds))
         out = np.full(at[-1], end_id, np.uint32)
         own = np.ones(len(out), bool)
         own[at[1:] - 1] = False
-        out[own] = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
+        out[own] = known.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
         return out, at
 
 
-def _room(values: np.ndarray, size: int) -> np.ndarray:
-    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
-
-
 def split_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where a text can be cut without changing any id.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +19,17 @@ def maybe_wanted(rows: DataFrame, column: str, keys: DataFrame, key: str) -> Dat
     The keys' hashes travel as a bitmap of fixed size. Null is never wanted. Both columns must have the same type.
     """
     ship_package(rows.sparkSession)
-    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    bits = keys.filter(F.col(key).isNotNull()).select(bit.alias("bit"))
+    bits = keys.filter(F.col(key).isNotNull()).select(_bit_of(key).alias("bit"))
     mask = F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))")
-    words = bits.groupBy(F.shiftright("bit", 6).cast("int").alias("word")).agg(mask.alias("mask")).toPandas()
+    words = bits.groupBy(F.shiftright("bit", 6).cast("int").alias("word")).agg(mask.alias("mask")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("mask").to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
-    @F.pandas_udf("boolean")
-    def known(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy(np.int64)
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+    @F.arrow_udf("boolean")
+    def known(bit: pa.Array) -> pa.Array:
+        at = bit.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
     return rows.filter(F.col(column).isNotNull()).filter(known(_bit_of(column)))
 
