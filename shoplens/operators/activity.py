@@ -382,6 +382,13 @@ def visit_funnel_steps(sessions: DataFrame, steps: tuple = FUNNEL_STEPS) -> Data
     )
 
 
+def product_view_hours(page_views: DataFrame) -> DataFrame:
+    """``hour`` (its start, as text), ``seq``, ``timestamp`` and ``product_id`` of every product view with a valid time."""
+    hour = F.date_trunc("hour", parse_time("timestamp", date_only_ok=False)).cast("timestamp_ntz").cast("string")
+    views = page_views.where((F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
+    return views.select(hour.alias("hour"), "seq", "timestamp", "product_id").where(F.col("hour").isNotNull())
+
+
 def trending_products(product_views: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products viewed most in each hour: ``hour, rank, product_id, views``.
 

@@ -274,6 +274,11 @@ def _funnel_sql() -> str:
 VISIT_FUNNEL_STEPS_SQL = _funnel_sql()
 
 
+def trending_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most viewed products of every hour of the click feed."""
+    return activity.trending_products(activity.product_view_hours(ShopTables(spark, data_dir).page_views), n)
+
+
 TRENDING_PRODUCTS_SQL = f"""
 WITH v AS (SELECT DISTINCT ON (seq) date_trunc('hour', {ts('timestamp', False)}) AS hour, product_id FROM page_views
            WHERE page_type = 'product_detail' AND product_id IS NOT NULL AND {ts('timestamp', False)} IS NOT NULL)

@@ -83,7 +83,7 @@ _VISITS = """visits AS (
 _ORDER_GOES = """coalesce(user_id IN ('user_000000007', 'user_000000013'), false)
   OR (user_id IS NULL AND coalesce(session_id IN (FROM visits), false))"""
 
-ERASE_USERS_SQL = f"""
+ERASE_USERS_JOB_SQL = f"""
 WITH {_VISITS}, counts AS (
   SELECT 'users' AS table_name, count(*) AS n, count(*) FILTER (user_id IN ('user_000000007', 'user_000000013')) AS gone FROM users
   UNION ALL SELECT 'shop_orders', count(*), count(*) FILTER ({_ORDER_GOES}) FROM shop_orders

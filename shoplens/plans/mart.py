@@ -38,7 +38,7 @@ def sales_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return build_sales_mart(spark, data_dir, store_for(spark, "sales_mart_job", data_dir, out_dir))
 
 
-SALES_MART_SQL = f"""
+SALES_MART_JOB_SQL = f"""
 WITH o AS (SELECT DISTINCT * FROM shop_orders),
 l AS (SELECT o.*, unnest(items) AS it, generate_subscripts(items, 1) AS line_no FROM o),
 v AS (SELECT session_id, min(device_profile.type) AS device_type, min(referrer) AS referrer FROM sessions GROUP BY session_id),
