@@ -399,3 +399,27 @@ def trending_products(product_views: DataFrame, n: int = 10) -> DataFrame:
     order = Window.partitionBy("hour").orderBy(F.col("views").desc(), "product_id")
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return ranked.select(F.col("hour").cast("timestamp_ntz").alias("hour"), "rank", "product_id", "views")
+
+
+def active_users_daily(sessions: DataFrame) -> DataFrame:
+    """Per day: distinct users active on it, in the 7 and in the 30 days up to it, and daily over monthly users.
+
+    Days without a visit between the first and the last active one are included. A user who comes back before a span is over
+    goes on being counted, so each active day adds the user on that day and takes them off when the span ends or the next
+    active day begins. That leaves running sums over days, however many users there are.
+    """
+    day = parse_time("start_time", date_only_ok=False).cast("date")
+    active = sessions.where(F.col("user_id").isNotNull()).select("user_id", day.alias("day")).where(F.col("day").isNotNull()).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    spans = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+    steps = [F.struct(F.col("day").alias("day"), *[F.lit(1).alias(name) for name in spans])]
+    for name, days in spans.items():
+        leaves = F.least(F.date_add("day", days), "following")
+        steps.append(F.struct(leaves.alias("day"), *[F.lit(-1 if name == other else 0).alias(other) for other in spans]))
+    changes = active.withColumn("following", following).select(F.inline(F.array(*steps)))
+    changes = changes.groupBy("day").agg(*[F.sum(name).alias(name) for name in spans])
+    calendar = active.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    calendar = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = calendar.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in spans])
+    return counts.withColumn("stickiness", F.try_divide("daily_users", "monthly_users"))
