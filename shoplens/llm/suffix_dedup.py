@@ -79,10 +79,10 @@ def _anchors(batches):
 
 
 def _shared_anchors(batches):
-    """Lists of the anchors that a document has in common with others. Rows come by anchor.
+    """The anchors that a document has in common with others. Rows come by anchor.
 
     If several documents have an anchor, a row of each of them stands beside a row of another one.
-    A document's list can come in parts, and the last row of one round is looked at again in the next.
+    The last row of one round is looked at again in the next, so a row can come twice.
     """
     ids, anchor, waiting, n = [], [], True, 0
     while waiting:
@@ -97,10 +97,7 @@ def _shared_anchors(batches):
         all_ids, all_anchors = np.concatenate(ids), np.concatenate(anchor)
         meets = (all_anchors[1:] == all_anchors[:-1]) & (all_ids[1:] != all_ids[:-1])
         shared = np.flatnonzero(np.append(meets, False) | np.append(False, meets))
-        shared = shared[np.argsort(all_ids[shared], kind="stable")]
-        owner, first = np.unique(all_ids[shared], return_index=True)
-        edges = np.append(first, len(shared)).astype(np.int32)
-        yield {"id": owner, "anchors": pa.ListArray.from_arrays(edges, all_anchors[shared])}
+        yield {"id": all_ids[shared], "anchor": all_anchors[shared]}
         ids, anchor, n = [all_ids[-1:]], [all_anchors[-1:]], 1
 
 
@@ -233,11 +230,13 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     groups = digests.groupBy("hash", "size").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     copies = digests.join(groups, ["hash", "size"]).filter("id > first").select("id").distinct()
 
-    anchors = map_batches(texts, _anchors, f"id {kind}, anchor long")
+    # Whatever a copy has in common with others, its first original has too.
+    single = texts.join(copies, "id", "left_anti")
+    anchors = map_batches(single, _anchors, f"id {kind}, anchor long")
     by_anchor = anchors.repartition("anchor").sortWithinPartitions("anchor")
-    shared = map_batches(by_anchor, _shared_anchors, f"id {kind}, anchors array<long>")
-    lists = shared.groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors")).join(copies, "id", "left_anti")
-    blocks = map_batches(texts.join(lists, "id"), _blocks, f"id {kind}, anchor long, at long, block binary")
+    shared = map_batches(by_anchor, _shared_anchors, f"id {kind}, anchor long")
+    lists = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    blocks = map_batches(single.join(lists, "id"), _blocks, f"id {kind}, anchor long, at long, block binary")
     ordered = blocks.repartition("anchor").sortWithinPartitions("anchor", "id")
     spans = map_batches(ordered, _shared_spans, f"id {kind}, start long, end long")
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
