@@ -2,8 +2,9 @@
 
 Texts are cut into blocks around content-defined anchors, so that equal strings of
 the given length lie in blocks with equal anchors, wherever they stand. Only blocks
-whose anchor occurs in several documents are compared. They are dealt out by anchor,
-and each shard sorts their suffixes by induction to find the strings they share.
+whose anchor occurs in several documents matter. Equal blocks are told by their hashes;
+the different ones of an anchor are dealt out by anchor, and each shard sorts their
+suffixes by induction to find the strings they share.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHARD_BYTES = 4 << 20
 #: Hashes looked at together for their minima, few enough to stay in the processor's cache, and the bits that number them.
 PART, PLACE_BITS = 1 << 16, 17
 ANCHORS_AT_ONCE = 1 << 20
+COPIED = np.int64(1)
 
 
 def last_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -69,53 +71,73 @@ def anchored_blocks(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH)
     return row[begins], (hashes[at[begins]] >> np.uint64(64 - ANCHOR_BITS)).view(np.int64), begins, stops
 
 
+def block_hashes(data: np.ndarray, anchor: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each block's bytes. Its lowest bit is free: ``COPIED`` marks blocks that a document with a smaller id has too."""
+    return ((tb.mix(tb.range_hashes(data, begins, stops + LENGTH) ^ anchor.view(np.uint64)) >> np.uint64(1)) << np.uint64(1)).view(np.int64)
+
+
 def _anchors(batches):
-    """Each document's distinct anchors."""
+    """Each document's distinct blocks, by their hashes."""
     for batch in tb.slices(batches, "text", SLICE_BYTES):
-        row, anchor, *_ = anchored_blocks(*tb.text_bytes(batch.column("text")))
-        _, first = np.unique(tb.row_keys(anchor.view(np.uint64), row), return_index=True)
+        data, bounds = tb.text_bytes(batch.column("text"))
+        row, anchor, begins, stops = anchored_blocks(data, bounds)
+        content = block_hashes(data, anchor, begins, stops)
+        _, first = np.unique(tb.row_keys(content.view(np.uint64), row), return_index=True)
         first.sort()
-        yield {"id": batch.column("id").take(pa.array(row[first])), "anchor": anchor[first]}
+        yield {"id": batch.column("id").take(pa.array(row[first])), "anchor": anchor[first], "content": content[first]}
 
 
-def _shared_anchors(batches):
-    """The anchors that a document has in common with others. Rows come by anchor.
+def _shared_blocks(batches):
+    """The blocks that matter to other documents. Rows come by anchor, content and id.
 
-    If several documents have an anchor, a row of each of them stands beside a row of another one.
-    The last row of one round is looked at again in the next, so a row can come twice.
+    Of equal blocks all but the first document's are marked as copied. The first one's is needed, without a mark, only if other
+    blocks have its anchor. The last block of one round is looked at again in the next, so a row can come twice.
     """
-    ids, anchor, waiting, n = [], [], True, 0
+    parts, waiting, n = [], True, 0
     while waiting:
         batch = next(batches, None)
         waiting = batch is not None
         if waiting:
-            ids.append(batch.column("id").to_numpy())
-            anchor.append(batch.column("anchor").to_numpy())
+            parts.append([batch.column(name).to_numpy() for name in ("id", "anchor", "content")])
             n += batch.num_rows
         if not n or (waiting and n < ANCHORS_AT_ONCE):
             continue
-        all_ids, all_anchors = np.concatenate(ids), np.concatenate(anchor)
-        meets = (all_anchors[1:] == all_anchors[:-1]) & (all_ids[1:] != all_ids[:-1])
-        shared = np.flatnonzero(np.append(meets, False) | np.append(False, meets))
-        yield {"id": all_ids[shared], "anchor": all_anchors[shared]}
-        ids, anchor, n = [all_ids[-1:]], [all_anchors[-1:]], 1
+        ids, anchor, content = (np.concatenate(columns) for columns in zip(*parts))
+        first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
+        copied = ids > np.repeat(ids[first], np.diff(np.append(first, len(ids))))
+        meets = anchor[first][1:] == anchor[first][:-1]
+        needed = first[np.append(meets, False) | np.append(False, meets)]
+        yield {"id": np.concatenate([ids[copied], ids[needed]]), "content": np.concatenate([content[copied] | COPIED, content[needed]])}
+        last = first[-1:]
+        parts, n = [[ids[last], anchor[last], content[last]]], 1
 
 
 def _blocks(batches):
-    """The blocks of each document whose anchors are in its list ``anchors``."""
+    """What each document's list ``contents`` names: the bytes of blocks to compare, and runs of copied blocks.
+
+    A run has a ``size`` and no bytes.
+    """
     for batch in tb.slices(batches, "text", SLICE_BYTES):
         data, bounds = tb.text_bytes(batch.column("text"))
         row, anchor, begins, stops = anchored_blocks(data, bounds)
-        lists = batch.column("anchors")
+        content = block_hashes(data, anchor, begins, stops)
+        lists = batch.column("contents")
         owner = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-        wanted = np.sort(tb.row_keys(lists.flatten().to_numpy().view(np.uint64), owner))
-        keys = tb.row_keys(anchor.view(np.uint64), row)
-        found = np.minimum(np.searchsorted(wanted, keys), max(len(wanted) - 1, 0))
-        keep = wanted[found] == keys if len(wanted) else np.zeros(len(keys), bool)
-        row, anchor, begins, ends = row[keep], anchor[keep], begins[keep], stops[keep] + LENGTH
+        listed = tb.row_keys(lists.flatten().to_numpy().view(np.uint64), owner)
+        copied = np.flatnonzero(np.isin(tb.row_keys((content | COPIED).view(np.uint64), row), listed))
+        keep = np.isin(tb.row_keys(content.view(np.uint64), row), listed)
+
+        ends = stops[copied] + LENGTH
+        opens = np.append(True, (begins[copied][1:] > ends[:-1]) | (row[copied][1:] != row[copied][:-1]))[: len(copied)]
+        run, last = copied[opens], ends[np.append(opens[1:], True)[: len(copied)]]
+        row, anchor, begins, ends = (np.concatenate(pair) for pair in (
+            (row[keep], row[run]), (anchor[keep], tb.row_keys(anchor[run].view(np.uint64), begins[run]).view(np.int64)),
+            (begins[keep], begins[run]), (stops[keep] + LENGTH, begins[run]),
+        ))
+        size = np.concatenate([np.zeros(keep.sum(), np.int64), last - begins[len(begins) - len(run) :]])
         flat, edges = gather_ranges(data, begins, ends)
         yield {
-            "id": batch.column("id").take(pa.array(row)), "anchor": anchor, "at": begins - bounds[row],
+            "id": batch.column("id").take(pa.array(row)), "anchor": anchor, "at": begins - bounds[row], "size": size,
             "block": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(flat)]),
         }
 
@@ -153,12 +175,20 @@ def first_owners(data: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> np.
 
 
 def _shared_spans(batches: Iterator[pa.RecordBatch]):
-    """Spans of each block that documents with smaller ids have too. Rows come by anchor and id.
+    """Spans of each block that documents with smaller ids have too, and the runs of copied blocks. Rows come by anchor and id.
 
     If an anchor's rows go on in the next slice, the first row of each of its distinct blocks goes along.
     """
     carried = None
     for batch in tb.slices(batches, "block", SHARD_BYTES):
+        size = batch.column("size").to_numpy()
+        runs = batch.filter(pa.array(size > 0))
+        if runs.num_rows:
+            start = runs.column("at").to_numpy()
+            yield {"id": runs.column("id"), "start": start, "end": start + runs.column("size").to_numpy()}
+        batch = batch.filter(pa.array(size == 0))
+        if not batch.num_rows:
+            continue
         known = carried.num_rows if carried is not None else 0
         rows = pa.Table.from_batches([carried, batch] if known else [batch]).combine_chunks()
         ids, anchor = rows["id"].to_numpy(), rows["anchor"].to_numpy()
@@ -232,11 +262,11 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     # Whatever a copy has in common with others, its first original has too.
     single = texts.join(copies, "id", "left_anti")
-    anchors = map_batches(single, _anchors, f"id {kind}, anchor long")
-    by_anchor = anchors.repartition("anchor").sortWithinPartitions("anchor")
-    shared = map_batches(by_anchor, _shared_anchors, f"id {kind}, anchor long")
-    lists = shared.groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    blocks = map_batches(single.join(lists, "id"), _blocks, f"id {kind}, anchor long, at long, block binary")
+    anchors = map_batches(single, _anchors, f"id {kind}, anchor long, content long")
+    by_anchor = anchors.repartition("anchor").sortWithinPartitions("anchor", "content", "id")
+    shared = map_batches(by_anchor, _shared_blocks, f"id {kind}, content long")
+    lists = shared.groupBy("id").agg(F.collect_list("content").alias("contents"))
+    blocks = map_batches(single.join(lists, "id"), _blocks, f"id {kind}, anchor long, at long, size long, block binary")
     ordered = blocks.repartition("anchor").sortWithinPartitions("anchor", "id")
     spans = map_batches(ordered, _shared_spans, f"id {kind}, start long, end long")
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -117,6 +117,7 @@ def test_phrases_are_found_and_cut(docs, items):
 
 def test_strings_of_earlier_documents_go(docs, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 500)
+    monkeypatch.setattr(suffix_dedup, "ANCHORS_AT_ONCE", 50)
     texts, first = [(t or "").encode() for t in _texts()], {}
     for i, text in enumerate(texts):
         for k in range(len(text) - 49):
