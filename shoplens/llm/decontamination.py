@@ -169,10 +169,12 @@ def find_phrases(
     ``n_words`` words lie inside phrases, in the merged byte ranges ``spans``; ``item_ids`` are the items with a
     phrase in the document, as sorted strings. Null and empty texts have no words; items without words match
     nothing, and an item without an id is listed as an empty string. Each repeated row gets its own result.
+    Results take the place of columns of ``docs`` with their names.
     """
     rows = _scanned(docs, items, text, item_id, item_text, window, block_bytes, clean=False)
-    keep = [F.col(f"rest.`{c}`").alias(c) for c in docs.columns if c != text]
-    return rows.select(*keep, "n_words", "n_hit", "spans", "item_ids")
+    found = ["n_words", "n_hit", "spans", "item_ids"]
+    keep = [F.col(f"rest.`{c}`").alias(c) for c in docs.columns if c != text and c.lower() not in found]
+    return rows.select(*keep, *found)
 
 
 def remove_phrases(

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.workers import free_name
 from shoplens.session import work_dir
 
 MIN_SITES = 10
@@ -87,7 +88,7 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` or more distinct sites share.
 
-    Adds ``n_lines`` and ``n_removed_lines``. Lines are compared without surrounding blanks; blank lines stay.
+    Adds ``n_lines`` and ``n_removed_lines``; if ``docs`` has a column of that name, its own stays instead. Lines are compared without surrounding blanks; blank lines stay.
     The text of copied pages stays for document-level deduplication: ``copied_lines`` or more shared lines that come
     together but not in pages of other text, and every document without a line of its own. Every row comes back
     once: repeated rows are cleaned alike, null texts stay null with no lines, empty ones have one blank line.
@@ -97,7 +98,7 @@ def remove_boilerplate(
     found = _lines_to_cut(shared, min_sites, margin, copied_lines)
     # The lines are split below the join, so that the projection above it reads them as a column.
     split = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text], F.lit(0).alias("_")).alias("rest"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text], F.lit(0).alias(free_name(docs))).alias("rest"),
         *_document_key(key, text), F.split(text, "\n").alias("lines"),
     )
     both = split.alias("d").join(
@@ -108,7 +109,9 @@ def remove_boilerplate(
     removes = F.col("cut").isNotNull() & has_own
     cleaned = F.when(removes, F.array_join(F.transform(without("cut"), lambda at: F.col("lines")[at]), "\n")).otherwise(F.array_join("lines", "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(f"rest.`{c}`").alias(c) for c in docs.columns]
-    return both.select(
-        *columns, F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(removes, F.size("cut")).otherwise(0).cast("long").alias("n_removed_lines"),
-    )
+    measures = {
+        "n_lines": F.coalesce(F.size("lines"), F.lit(0)).cast("long"),
+        "n_removed_lines": F.when(removes, F.size("cut")).otherwise(0).cast("long"),
+    }
+    taken = {c.lower() for c in docs.columns}
+    return both.select(*columns, *[measure.alias(name) for name, measure in measures.items() if name not in taken])

@@ -45,10 +45,15 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(run, spark_schema)
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have."""
+    return "_" * (max(map(len, docs.columns)) + 1)
+
+
 def with_rest(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` as two columns, ``rest`` (a struct of the other columns) and ``text``, whatever the columns' names."""
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    return docs.select(F.struct(*others, F.lit(0).alias("_")).alias("rest"), F.col(f"`{text}`").cast("string").alias("text"))
+    return docs.select(F.struct(*others, F.lit(0).alias(free_name(docs))).alias("rest"), F.col(f"`{text}`").cast("string").alias("text"))
 
 
 def without_rest(rows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
