@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import MONEY, parse_time, to_money
 from shoplens.operators.sales import product_affinity
 from shoplens.operators.stats import value_ranks
+from shoplens.operators.toplists import highest_sums
 
 NO_VISIT = "none"
 
@@ -85,17 +86,19 @@ def product_recommendations(clean_orders: DataFrame, products: DataFrame, n: int
     that the buyer does not have are recommended; equal scores rank by product id.
     """
     lines = clean_orders.select("user_id", F.explode("items.product_id").alias("product_id"))
-    owned = lines.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).distinct()
-    sellable = products.where(F.col("is_active") & (F.col("current_stock") > 0)).select(F.col("product_id").alias("other"))
-    pairs = product_affinity(clean_orders).select("product_a", "product_b", "co_purchase_count")
-    both_ways = pairs.toDF("product_id", "other", "count").unionByName(pairs.select("product_b", "product_a", "co_purchase_count").toDF("product_id", "other", "count"))
-    scored = owned.join(both_ways.join(sellable, "other", "left_semi"), "product_id").select("user_id", F.col("other").alias("product_id"), "count")
-    # Owned products go through the same sum with no count, so leaving them out needs no further join.
-    scored = scored.withColumn("owned", F.lit(False)).unionByName(owned.withColumns({"count": F.lit(0).cast("long"), "owned": F.lit(True)}))
-    totals = scored.groupBy("user_id", "product_id").agg(F.sum("count").alias("score"), F.max("owned").alias("owned"))
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
-    ranked = totals.where(~F.col("owned")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return ranked.select("user_id", "rank", "product_id", "score")
+    numbers = value_ranks(lines.select("product_id").distinct(), "product_id").select(F.col("value").alias("product_id"), F.col("rank_hi").alias("item"))
+    numbers = numbers.checkpoint()
+    owned = lines.where(F.col("user_id").isNotNull()).distinct().join(numbers, "product_id").select("user_id", "item")
+    pairs = product_affinity(clean_orders).join(numbers.toDF("product_a", "a"), "product_a").join(numbers.toDF("product_b", "b"), "product_b")
+    pairs = pairs.select("a", "b", F.col("co_purchase_count").alias("count")).checkpoint()
+    both_ways = pairs.toDF("item", "other", "count").unionByName(pairs.toDF("other", "item", "count"))
+    sellable = products.where(F.col("is_active") & (F.col("current_stock") > 0)).select("product_id")
+    sellable = numbers.join(sellable, "product_id", "left_semi").select(F.col("item").alias("other"))
+    scored = highest_sums(owned, both_ways.join(sellable, "other", "left_semi"), n)
+    # Numbers follow the order of the ids.
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "other")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.join(numbers.withColumnRenamed("item", "other"), "other").select("user_id", "rank", "product_id", "score")
 
 
 RFM_SCORES = {"recency_score": "last_purchase_date", "frequency_score": "order_count", "monetary_score": "total_spent"}

@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from shoplens.operators import customers, marketing, propensity
+from shoplens.operators import customers, marketing, propensity, toplists
 from tests.shop_rows import order, table, visit
 
 DAY = datetime.datetime(2026, 7, 1)
@@ -80,6 +80,23 @@ def test_recommendations_match_direct_counts_in_any_order(spark, shop):
         assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_highest_sums_over_several_blocks_of_links(spark, monkeypatch):
+    monkeypatch.setattr(toplists, "LINKS_HELD", 700)
+    draw = random.Random(3)
+    # Made up: item 1 is in every basket and linked with everything.
+    links = {(1, q): 1 + q % 5 for q in range(2, 200)} | {(draw.randrange(2, 200), draw.randrange(1, 200)): draw.randrange(1, 9) for _ in range(2000)}
+    baskets = {f"u{u}": {1, *draw.sample(range(2, 200), u % 7)} for u in range(60)}
+    rows = spark.createDataFrame([(u, i) for u, items in baskets.items() for i in items], "user_id string, item long")
+    found = toplists.highest_sums(rows, spark.createDataFrame([(*k, c) for k, c in links.items()], "item long, other long, count long"), 4)
+    best = {u: [] for u in baskets}
+    for user, other, score in found.collect():
+        best[user].append((-score, other))
+    for user, items in baskets.items():
+        sums = [(-sum(links.get((i, q), 0) for i in items), q) for q in range(1, 200) if q not in items]
+        assert sorted(best[user])[:4] == sorted(s for s in sums if s[0])[:4]
+        assert len(best[user]) <= 4 * 4
+
+
 def test_buyer_scores(spark):
     lines = [("p", 1, 5.0)]
     counts = {"a": 1, "b": 1, "c": 1, "d": 2, "e": 9}
