@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, customers, stats
+from shoplens.sources import json_io
 from shoplens.sources.json_io import broken_array_pieces, read_json_dataset
 
 
@@ -64,3 +65,13 @@ def test_quartiles_do_not_depend_on_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
     assert (row["p25"], row["p50"], row["p75"]) == (2501, 5001, 7501)
+
+
+def test_only_broken_arrays_have_their_text_sent_to_python(spark, tmp_path):
+    # Made up: a whole export on one line, and one that was cut off.
+    (tmp_path / "a.json").write_text('[{"a": 1}, {"a": 2}]\n {"a": 3}\n')
+    (tmp_path / "b.json").write_text(' [{"a": 4}, {"a": ')
+    records = json_io.json_records(spark, str(tmp_path))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnull(from_json" in plan.split("ArrowEvalPython")[1]
+    assert sorted(r["record"].replace(" ", "") for r in records.collect()) == ['{"a":', '{"a":1}', '{"a":2}', '{"a":3}', '{"a":4}']
