@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import chat_format, decontamination, fm_index, language_model, licenses, line_dedup
@@ -175,6 +176,23 @@ def test_class_model_beats_word_frequencies(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_tokens"], r["n_known"]) for r in rows if r["doc_id"] >= 300} == {300: (1, 1), 301: (3, 1)}
 
 
+@pytest.mark.parametrize("sent_share", [1 / (1 << 21), 1 / 1_800])
+def test_every_word_learns_its_class_from_its_neighbours(spark, monkeypatch, sent_share):
+    # Made-up words of two kinds that take turns, all equally frequent and with the same endings in both kinds.
+    monkeypatch.setattr(language_model, "SENT_SHARE", sent_share)
+    draw = random.Random(3)
+    texts = [" ".join(f"{'ab'[i % 2]}-{draw.randrange(900):03}" for i in range(100)) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, words = language_model.train(docs, "doc_id", "text")
+    hashes = {}
+    for kind in "ab":
+        named = pa.record_batch([pa.array([f"{kind}-{i:03}" for i in range(900)])], names=["text"])
+        hashes |= dict.fromkeys(language_model._read_words(named)[1].tolist(), kind)
+    classes = {kind: {r["class"] for r in words.collect() if hashes[r["word"]] == kind} for kind in "ab"}
+    assert words.count() == 1_800 - language_model.SINGLE_WORDS
+    assert classes["a"] and classes["b"] and not classes["a"] & classes["b"]
+
+
 def test_licence_notices(spark, docs):
     rows = [(100, "Some words here. Released under the MIT License."), (101, "Licensed under CC BY-NC 4.0.\nmore"), (102, "The driver lost a licence")]
     marked = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
