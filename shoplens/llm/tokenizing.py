@@ -73,25 +73,29 @@ class PieceEncoder:
         self.folds = same[0] == same[1]
         self.known = PieceIds()
 
-    def _ids_of(self, data: np.ndarray, edges: np.ndarray) -> tuple[PieceIds, np.ndarray]:
-        """Ids that cover all pieces of a slice, and each piece's place in them."""
+    def _ids_of(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids that cover all pieces of a slice, and where each piece's stand in them: starts and sizes."""
         hashes = tb.range_hashes(data, edges[:-1], edges[1:])
-        at, found = self.known.find(hashes)
-        if found.all():
-            return self.known, at
-        new, first, which = np.unique(hashes[~found], return_index=True, return_inverse=True)
-        pieces = pa.LargeStringArray.from_buffers(len(hashes), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
-        pieces = pieces.take(pa.array(np.flatnonzero(~found)[first])).to_pylist()
-        encoded = []
-        for start in range(0, len(pieces), BATCH):
-            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[start : start + BATCH], add_special_tokens=False)]
-        ids = self.known.add(new, encoded)
-        if len(ids.hashes) <= MAX_PIECES:
-            self.known = ids
-        # The new pieces have moved those behind them.
-        at[found] += np.searchsorted(new, hashes[found])
-        at[~found] = np.searchsorted(ids.hashes, new)[which]
-        return ids, at
+        # Only distinct pieces are looked up, in the order of the known ones.
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        first = np.ones(len(hashes), bool)
+        first[1:] = ordered[1:] != ordered[:-1]
+        which = np.empty(len(hashes), np.int64)
+        which[order] = np.cumsum(first) - 1
+        distinct, ids = ordered[first], self.known
+        at, found = ids.find(distinct)
+        if not found.all():
+            pieces = pa.LargeStringArray.from_buffers(len(hashes), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
+            pieces = pieces.take(pa.array(order[first][~found])).to_pylist()
+            encoded = []
+            for start in range(0, len(pieces), BATCH):
+                encoded += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[start : start + BATCH], add_special_tokens=False)]
+            ids = ids.add(distinct[~found], encoded)
+            if len(ids.hashes) <= MAX_PIECES:
+                self.known = ids
+            at, _ = ids.find(distinct)
+        return ids.ids, ids.starts[at][which], ids.sizes[at][which]
 
     def encode(self, values: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids in one array, each row's followed by ``end_id``, and the rows' bounds; null is empty."""
@@ -109,14 +113,13 @@ class PieceEncoder:
             visible = ~tb.WHITE_SPACE[data]
             before = np.concatenate([[0], np.cumsum(visible)])
             data, edges = tb.LOWER[data[visible]], before[edges]
-        known, place = self._ids_of(np.ascontiguousarray(data), edges)
-        starts, sizes = known.starts[place], known.sizes[place]
+        known, starts, sizes = self._ids_of(np.ascontiguousarray(data), edges)
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = total[np.searchsorted(cuts, bounds)] + np.arange(len(bounds))
         out = np.full(at[-1], end_id, np.uint32)
         own = np.ones(len(out), bool)
         own[at[1:] - 1] = False
-        out[own] = known.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
+        out[own] = known[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
         return out, at
 
 
