@@ -272,15 +272,20 @@ def document_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- keyed store
 
 
+def visit_index(sessions: DataFrame) -> DataFrame:
+    """The visit index in key order: visits are ranged by key once, and each range finds the last write of its keys."""
+    ranged = activity.user_sessions(sessions).repartitionByRange("row_key")
+    return activity.latest_per_row_key(ranged).sortWithinPartitions("row_key")
+
+
 def load_keyed_store(spark: SparkSession, data_dir: str, out_dir: str) -> JobOutput:
     """Stores the visit index (one row per key) and the daily product counters, each in key order."""
     t = ShopTables(spark, data_dir)
-    index = activity.latest_per_row_key(activity.user_sessions(t.sessions))
     metrics = activity.product_daily_metrics(t.sessions, t.shop_orders)
     version = store.commit_tables(
         out_dir,
         {
-            "user_sessions": store.clustered(index, ["row_key"]),
+            "user_sessions": visit_index(t.sessions),
             "product_daily_metrics": store.clustered(metrics, ["row_key"]),
         },
     )

@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from shoplens.plans import activity, cleaning, customers, jobs, journeys, sales
+from shoplens.sources.tables import ShopTables
 from shoplens.testing import plan_text
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -39,6 +40,12 @@ def test_keyed_reads_push_key_filters_into_the_scan(spark, sf001, scratch):
     assert "LessThan(row_key,prod_00013_20260801)" in metrics_plan
 
 
+def test_visit_index_is_shuffled_once_and_by_key_range(spark, sf001):
+    plan = plan_text(jobs.visit_index(ShopTables(spark, sf001).sessions), "simple")
+    assert "Exchange rangepartitioning(row_key" in plan
+    assert plan.count("Exchange ") == 1
+
+
 def test_newest_visits_per_user_limit_before_the_shuffle(spark, sf001):
     plan = plan_text(activity.recent_sessions_all_users(spark, sf001))
     assert "WindowGroupLimit" in plan
