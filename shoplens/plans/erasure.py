@@ -36,6 +36,11 @@ def without_users(tables: dict[str, DataFrame], visits: DataFrame, user_ids: lis
     return kept
 
 
+def index_without_users(index: DataFrame, visits: DataFrame, user_ids: list[str]) -> DataFrame:
+    """The stored visit index without the users and their ``visits``; the other rows keep their place, and so the key order."""
+    return index.join(F.broadcast(visits), "session_id", "left_anti").where(~F.col("user_id").isin(user_ids)).select(*index.columns)
+
+
 def erase_users(spark: SparkSession, data_dir: str, out_dir: str, keyed_store: str, user_ids: list[str]) -> JobOutput:
     """Stores the six tables of ``data_dir`` in ``out_dir`` without the users, and a ``report`` of what went.
 
@@ -51,8 +56,7 @@ def erase_users(spark: SparkSession, data_dir: str, out_dir: str, keyed_store: s
 
     version = store.latest_version(spark, keyed_store)
     index, counters = (spark.read.parquet(store.table_path(keyed_store, version, name)) for name in ("user_sessions", "product_daily_metrics"))
-    left = index.join(visits, "session_id", "left_anti").where(~F.col("user_id").isin(user_ids)).select(*index.columns)
-    store.commit_tables(keyed_store, {"user_sessions": store.clustered(left, ["row_key"]), "product_daily_metrics": store.clustered(counters, ["row_key"])})
+    store.commit_tables(keyed_store, {"user_sessions": index_without_users(index, visits, user_ids), "product_daily_metrics": counters})
 
     kept = without_users(tables, visits, user_ids)
     before = reduce(DataFrame.unionByName, [_size(tables[name], name) for name in ERASED_TABLES])

@@ -8,6 +8,7 @@ import pytest
 
 from shoplens.plans import erasure, jobs
 from shoplens.sources import store
+from shoplens.testing import plan_text
 from tests.shop_rows import order, table, visit
 
 LINES = [("p1", 1, 5.0)]
@@ -66,3 +67,13 @@ def test_failed_erasure_can_be_repeated(spark, shop, monkeypatch):
     monkeypatch.undo()
     assert store.latest_version(spark, left) is None
     assert _report(spark, erasure.erase_users(spark, data, left, keyed, ["u1"]))["sessions"] == (5, 3, 2)
+
+
+def test_erasure_leaves_the_other_rows_of_the_index_in_place(spark, shop):
+    _, _, keyed = shop
+    index = store.read_committed(spark, keyed, "user_sessions")
+    visits = index.where("session_id = 's1'").select("session_id")
+    left = erasure.index_without_users(index, visits, ["u1"])
+    assert "partitioning(" not in plan_text(left, "simple")
+    keys = [r["row_key"] for r in left.collect()]
+    assert keys and keys == sorted(keys)
