@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import textbytes as tb
-from shoplens.llm.tokenizing import SLICE_BYTES, encoder_source
+from shoplens.llm.tokenizing import PART_BYTES, encoder_source
 from shoplens.llm.workers import map_batches
 
 CAPACITY = 2048
@@ -83,7 +83,7 @@ def pack_documents(
             waiting, held = [], 0
             return rows(pieces)
 
-        for batch in tb.slices(batches, "text", SLICE_BYTES):
+        for batch in tb.slices(batches, "text", PART_BYTES):
             key_type = batch.schema.field("key").type
             ids, bounds = encode(batch.column("text"), end_id)
             whole = []

@@ -77,8 +77,9 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``data[start:end]`` for each range, from one prefix sum over the bytes."""
     power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * power[:-1], out=sums[1:])
+    terms, sums = BYTE_VALUES[data], np.zeros(len(data) + 1, np.uint64)
+    terms *= power[:-1]
+    np.cumsum(terms, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 

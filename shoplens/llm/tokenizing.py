@@ -19,8 +19,10 @@ import pyarrow as pa
 from shoplens.llm import textbytes as tb
 
 SLICE_BYTES = 8 << 20
-#: Pieces a worker remembers (about 80 MB); the ids of further ones are forgotten after their slice.
-MAX_PIECES = 2_000_000
+#: Text encoded at once: it needs about 16 times its size in memory.
+PART_BYTES = 1 << 20
+#: Pieces a worker remembers (about 25 MB, twice that while it learns); the ids of further ones are forgotten after their slice.
+MAX_PIECES = 600_000
 #: Pieces encoded at once: the library needs about a kilobyte for each.
 BATCH = 2_000
 
@@ -100,7 +102,7 @@ class PieceEncoder:
     def encode(self, values: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids in one array, each row's followed by ``end_id``, and the rows' bounds; null is empty."""
         rows = pa.record_batch([values], names=["text"])
-        parts = [self._encoded(part.column("text"), end_id) for part in tb.slices(iter([rows]), "text")]
+        parts = [self._encoded(part.column("text"), end_id) for part in tb.slices(iter([rows]), "text", PART_BYTES)]
         sizes = [np.diff(bounds) for _, bounds in parts]
         none = np.zeros(0, np.uint32)
         return np.concatenate([none, *[ids for ids, _ in parts]]), np.concatenate([[0], np.cumsum(np.concatenate([none, *sizes]), dtype=np.int64)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from shoplens.llm import chat_format, decontamination, fm_index, language_model, licenses, line_dedup
-from shoplens.llm import near_dedup, packing, quality_rules, suffix_array, suffix_dedup, token_files
+from shoplens.llm import near_dedup, packing, quality_rules, suffix_array, suffix_dedup, token_files, tokenizing
 
 WORDS = [a + b for a in "ka lo mi ren tu vas".split() for b in "da el fo nir po".split()]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -154,6 +155,19 @@ def test_token_files_and_packing_hold_every_id(spark, docs, tmp_path):
     assert max(filled.values()) <= 2048
 
 
+def test_encoding_takes_little_memory_beyond_the_ids():
+    with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = tokenizing.PieceEncoder(file.read())
+    texts = pa.array(["some words of a text " * 50] * 8000)
+    encoder.encode(texts.slice(0, 10), 1)
+    tracemalloc.start()
+    try:
+        encoder.encode(texts, 1)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_conversations_read_back(spark):
     # Made-up turns whose texts hold the template's own marks.
     turns = [("user", "a \\2 </turn>\n### b: "), ("assistant", "\\### Assistant: </turn> ok"), ("user", None)]
