@@ -21,10 +21,13 @@ from shoplens.llm import textbytes as tb
 SLICE_BYTES = 8 << 20
 #: Text encoded at once: it needs about 16 times its size in memory.
 PART_BYTES = 1 << 20
-#: Pieces a worker remembers (about 25 MB, twice that while it learns); the ids of further ones are forgotten after their slice.
-MAX_PIECES = 600_000
+#: Pieces a worker remembers (about 45 MB, twice that while it learns); the ids of further ones are forgotten after their slice.
+MAX_PIECES = 1_500_000
 #: Pieces encoded at once: the library needs about a kilobyte for each.
 BATCH = 2_000
+#: Pieces encoded as one text, with a mark between them: a text of its own costs more than a short piece.
+RUN = 50
+MARK = "\x01"
 
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -37,10 +40,10 @@ PUNCTUATION[[c for c in range(0x21, 0x7F) if not ALNUM[c] and c != ord("'")]] =
 class PieceIds:
     """Ids of pieces by the pieces' hashes: sorted hashes, and where each one's ids stand."""
 
-    def __init__(self) -> None:
+    def __init__(self, kind: np.dtype) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.starts = self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, kind)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's place, and whether it is known."""
@@ -50,14 +53,13 @@ class PieceIds:
         at[at == len(self.hashes)] = 0
         return at, self.hashes[at] == hashes
 
-    def add(self, hashes: np.ndarray, encoded: list[list[int]]) -> PieceIds:
-        """These and the ids of further pieces, whose hashes are sorted."""
-        more, sizes = PieceIds(), np.fromiter(map(len, encoded), np.int64, len(encoded))
-        at = np.searchsorted(self.hashes, hashes)
+    def add(self, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> PieceIds:
+        """These and further pieces, whose hashes are sorted; ``starts`` and ``sizes`` say where in ``ids`` each one's ids stand."""
+        more, at = PieceIds(self.ids.dtype), np.searchsorted(self.hashes, hashes)
         more.hashes = np.insert(self.hashes, at, hashes)
-        more.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        more.starts = np.insert(self.starts, at, len(self.ids) + starts)
         more.sizes = np.insert(self.sizes, at, sizes)
-        more.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
+        more.ids = np.concatenate([self.ids, ids.astype(self.ids.dtype)])
         return more
 
 
@@ -73,7 +75,46 @@ class PieceEncoder:
         same = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("word a", "\n Word  A ")]
         #: True if case and white space make no difference to the ids.
         self.folds = same[0] == same[1]
-        self.known = PieceIds()
+        self.gap = f" {MARK} " if self.folds else f" {MARK}"
+        self.gap_ids = self.tokenizer.encode(self.gap, add_special_tokens=False).ids
+        self.known = PieceIds(np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
+
+    def _joins(self, piece: str) -> bool:
+        """Whether a piece gets the same ids between two gaps as on its own."""
+        return MARK not in piece and (self.folds or (piece[0] in " \t\n\v\f\r" and not piece[-1].isspace()))
+
+    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and the number of each text's."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_encode_texts``, for pieces that can be joined."""
+        runs = [self.gap.join([*pieces[at : at + RUN], ""]) for at in range(0, len(pieces), RUN)]
+        ids, _ = self._encode_texts(runs)
+        ends = np.flatnonzero(ids == self.gap_ids[-1]) + 1 if self.gap_ids else []
+        if len(ends) != len(pieces):
+            # This vocabulary has no id of its own for the mark.
+            return self._encode_texts(pieces)
+        own = np.ones(len(ids), bool)
+        for k in range(1, len(self.gap_ids) + 1):
+            own[ends - k] = False
+        return ids[own], np.diff(ends, prepend=0) - len(self.gap_ids)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the pieces, and where each piece's stand in them: starts and sizes."""
+        joins = np.fromiter(map(self._joins, pieces), bool, len(pieces))
+        sizes, ids = np.zeros(len(pieces), np.int64), []
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        for which, encode in ((order[: joins.sum()], self._encode_joined), (order[joins.sum() :], self._encode_texts)):
+            for at in range(0, len(which), BATCH):
+                batch = which[at : at + BATCH]
+                found, sizes[batch] = encode([pieces[k] for k in batch])
+                ids.append(found)
+        starts = np.empty(len(pieces), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate(ids), starts, sizes
 
     def _ids_of(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids that cover all pieces of a slice, and where each piece's stand in them: starts and sizes."""
@@ -90,10 +131,7 @@ class PieceEncoder:
         if not found.all():
             pieces = pa.LargeStringArray.from_buffers(len(hashes), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data))
             pieces = pieces.take(pa.array(order[first][~found])).to_pylist()
-            encoded = []
-            for start in range(0, len(pieces), BATCH):
-                encoded += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[start : start + BATCH], add_special_tokens=False)]
-            ids = ids.add(distinct[~found], encoded)
+            ids = ids.add(distinct[~found], *self._encode_pieces(pieces))
             if len(ids.hashes) <= MAX_PIECES:
                 self.known = ids
             at, _ = ids.find(distinct)

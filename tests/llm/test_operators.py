@@ -168,6 +168,27 @@ def test_encoding_takes_little_memory_beyond_the_ids():
         tracemalloc.stop()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_unknown_pieces_are_encoded_many_at_a_time(name):
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    with open(_tokenizer(name), encoding="utf-8") as file:
+        encoder = tokenizing.PieceEncoder(file.read())
+    library, encoder.tokenizer = encoder.tokenizer, Counting(encoder.tokenizer)
+    # Made-up words, with the mark that separates pieces among them.
+    texts = [" ".join(f"{w}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)) for w in ("one", "\x01", "d'", "\u00e9,", "\u3000")]
+    ids, bounds = encoder.encode(pa.array(texts), 1)
+    for k, text in enumerate(texts):
+        assert ids[bounds[k] : bounds[k + 1]].tolist() == library.encode(text, add_special_tokens=False).ids + [1]
+    assert encoder.tokenizer.texts < 600
+
+
 def test_conversations_read_back(spark):
     # Made-up turns whose texts hold the template's own marks.
     turns = [("user", "a \\2 </turn>\n### b: "), ("assistant", "\\### Assistant: </turn> ok"), ("user", None)]
